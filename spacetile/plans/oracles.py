@@ -132,11 +132,19 @@ _TRIP_COLS = (
     "fare_amount, tip_amount, total_amount"
 )
 
+_COPY_FIELDS = ", ".join(f"c.{c.strip()}" for c in _TRIP_COLS.split(","))
+
 FIRST_ARRIVALS = f"""
-SELECT trip_id, {_TRIP_COLS}, min(ingest_ts) AS ingest_ts FROM taxi_trips GROUP BY ALL"""
+WITH t AS (
+  SELECT trip_id, arg_min(struct_pack({_TRIP_COLS}), ingest_ts) AS c, min(ingest_ts) AS ingest_ts
+  FROM taxi_trips GROUP BY trip_id)
+SELECT trip_id, {_COPY_FIELDS}, ingest_ts FROM t"""
 
 LATEST_ARRIVALS = f"""
-SELECT trip_id, {_TRIP_COLS}, max(ingest_ts) AS ingest_ts FROM taxi_trips GROUP BY ALL"""
+WITH t AS (
+  SELECT trip_id, arg_max(struct_pack({_TRIP_COLS}), ingest_ts) AS c, max(ingest_ts) AS ingest_ts
+  FROM taxi_trips GROUP BY trip_id)
+SELECT trip_id, {_COPY_FIELDS}, ingest_ts FROM t"""
 
 ZONE_HOURLY_COUNTS = """
 WITH f AS (
@@ -152,8 +160,9 @@ _ZONES = """zones AS (
   FROM taxi_zones
   WHERE min_lon IS NOT NULL AND min_lat IS NOT NULL AND max_lon IS NOT NULL AND max_lat IS NOT NULL),
 pick AS (
-  SELECT DISTINCT trip_id, pickup_lon AS x, pickup_lat AS y, pickup_zone_id FROM taxi_trips
-  WHERE isfinite(pickup_lon) AND isfinite(pickup_lat)),
+  SELECT trip_id, c.x, c.y, c.pickup_zone_id FROM (
+    SELECT trip_id, arg_min(struct_pack(x := pickup_lon, y := pickup_lat, pickup_zone_id), ingest_ts) AS c
+    FROM taxi_trips WHERE isfinite(pickup_lon) AND isfinite(pickup_lat) GROUP BY trip_id)),
 pairs AS (
   SELECT p.trip_id, z.zone_id FROM pick p JOIN zones z
   ON p.x >= z.xmin AND p.x <= z.xmax AND p.y >= z.ymin AND p.y <= z.ymax)"""

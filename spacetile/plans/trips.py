@@ -185,10 +185,18 @@ def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pickups(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """One pickup per trip: the earliest copy with usable coordinates.
+
+    Copies normally agree; taking the earliest one keeps the answer
+    deterministic when they do not.  ``min_by`` reduces copies in each task
+    before the shuffle on ``trip_id``.
+    """
     trips = _trips(spark, data_dir).where(finite_point("pickup_lon", "pickup_lat"))
-    return trips.select(
-        F.col("trip_id").alias("point_id"), F.col("pickup_lon").alias("x"), F.col("pickup_lat").alias("y"), *extra
-    ).dropDuplicates(["point_id"])
+    fields = [F.col("pickup_lon").alias("x"), F.col("pickup_lat").alias("y"), *[F.col(c) for c in extra]]
+    first = trips.groupBy(F.col("trip_id").alias("point_id")).agg(
+        F.min_by(F.struct(*fields), F.col("ingest_ts")).alias("c")
+    )
+    return first.select("point_id", "c.x", "c.y", *[f"c.{c}" for c in extra])
 
 
 def trip_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
