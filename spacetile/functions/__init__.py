@@ -6,6 +6,7 @@ from spacetile.functions.geometry import (
     distance,
     finite,
     finite_point,
+    is_finite,
     normalise_box,
     squared_distance,
 )
@@ -17,6 +18,7 @@ __all__ = [
     "distance",
     "finite",
     "finite_point",
+    "is_finite",
     "normalise_box",
     "squared_distance",
     "CubeSpec",

@@ -21,13 +21,20 @@ def _col(c: str | Column) -> Column:
 
 
 def finite(c: str | Column) -> Column:
-    """True when ``c`` is a finite number; NULL, NaN and +-infinity give false.
+    """Filter predicate: ``c`` is a finite number.
 
     Spark orders NaN above every number, so the two strict comparisons reject
-    NaN as well as both infinities; ``coalesce`` turns NULL into false.
+    NaN as well as both infinities, and NULL compares to NULL, which a filter
+    drops.  Plain comparisons with literals reach the Parquet scan as pushed
+    filters.
     """
     c = _col(c)
-    return F.coalesce((c > F.lit(-INF)) & (c < F.lit(INF)), F.lit(False))
+    return (c > F.lit(-INF)) & (c < F.lit(INF))
+
+
+def is_finite(c: str | Column) -> Column:
+    """Boolean value of :func:`finite` with NULL mapped to false, for use outside filters."""
+    return F.coalesce(finite(c), F.lit(False))
 
 
 def finite_point(x: str | Column = "x", y: str | Column = "y") -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spacetile.functions.geometry import finite
+from spacetile.functions.geometry import is_finite
 
 TRIP_COLUMNS = (
     "trip_id", "vendor_id", "pickup_ts", "dropoff_ts", "passenger_count", "trip_distance",
@@ -142,7 +142,7 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("_blank"), "blank")
         .when(F.col("_n") < MIN_FIELDS, "short")
         .when(F.col("pickup_ts").isNull(), "bad_time")
-        .when(~(finite("lon") & finite("lat")), "bad_coord")
+        .when(~(is_finite("lon") & is_finite("lat")), "bad_coord")
         .otherwise("valid")
     )
     return typed.select(*keep, status.alias("status"), "pickup_ts", "lon", "lat")
