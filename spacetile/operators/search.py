@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spacetile.functions.geometry import Envelope, covers, distance
 from spacetile.operators.join import DEFAULT_POINTS_PER_TASK, salted_tile_join
+from spacetile.operators.ranking import DEFAULT_ROWS_PER_TASK, rank_within
 from spacetile.operators.tiling import AdaptiveGrid, EqualGrid, grid_side, tile_points
 
 # The fixed query window and location of the range and kNN scripts, corners
@@ -94,6 +95,7 @@ def batch_knn(
     requests: DataFrame,
     target_per_tile: int = 50_000,
     points_per_task: int = DEFAULT_POINTS_PER_TASK,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """``request_id, rank, point_id, dist``: the ``min(k, n)`` nearest points of every request.
 
@@ -104,7 +106,9 @@ def batch_knn(
        accumulated until they hold ``k`` points; that distance ``r`` bounds
        the k-th neighbour.  Every tile nearer than ``r`` is a candidate.
     3. Candidates join the points on ``(tile_id, salt)``, points farther than
-       ``r`` are dropped, and the rest are ranked per request.
+       ``r`` are dropped, and the rest are ranked per request; a request with
+       more candidates than ``rows_per_task`` is ranked in distance buckets
+       spread over several tasks (:func:`rank_within`).
     """
     pts = points.select("point_id", "x", "y")
     n = pts.count()
@@ -140,8 +144,7 @@ def batch_knn(
         F.col("b.request_id").alias("request_id"), F.col("b.k").alias("k"), F.col("b.r").alias("r"),
         F.col("p.point_id").alias("point_id"), d.alias("dist"),
     ).where(F.col("r").isNull() | (F.col("dist") <= F.col("r")))
-    w = Window.partitionBy("request_id").orderBy("dist", "point_id")
-    ranked = near.withColumn("rank", F.row_number().over(w))
+    ranked = rank_within(near, "request_id", ["dist", "point_id"], rows_per_task)
     return ranked.where(F.col("rank") <= F.col("k")).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "point_id", "dist"
     )
