@@ -33,6 +33,10 @@ def rank_within(
     heavy = sizes.where(F.col("_n") > rows_per_task).select(
         key, F.least(F.lit(max_splits), F.ceil(F.col("_n") / F.lit(rows_per_task))).cast("int").alias("_splits")
     )
+    if heavy.limit(1).count() == 0:
+        # Every group fits one task: a plain window over the checkpointed rows.
+        w = Window.partitionBy(key).orderBy(*order)
+        return df.withColumn("rank", F.row_number().over(w).cast("long"))
     lead = order[0]
     probs = [i / max_splits for i in range(1, max_splits)]
     cuts = df.join(heavy, key).groupBy(key, "_splits").agg(

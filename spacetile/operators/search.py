@@ -93,7 +93,7 @@ def _box_max_dist(qx, qy):
 def batch_knn(
     points: DataFrame,
     requests: DataFrame,
-    target_per_tile: int = 50_000,
+    target_per_tile: int = 1_000,
     points_per_task: int = DEFAULT_POINTS_PER_TASK,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
