@@ -16,8 +16,6 @@ target number of points of any tile however skewed the data is.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +72,7 @@ def salted_tile_join(
     return p.join(b, on)
 
 
-def _pairs(points: DataFrame, boxes_tiled: DataFrame, points_tiled: DataFrame, strict: bool) -> DataFrame:
+def _pairs(boxes_tiled: DataFrame, points_tiled: DataFrame, strict: bool) -> DataFrame:
     cond = covers("p.x", "p.y", "b.xmin", "b.ymin", "b.xmax", "b.ymax", strict=strict)
     joined = salted_tile_join(points_tiled, boxes_tiled, cond)
     return joined.select(F.col("b.rect_id").alias("rect_id"), F.col("p.point_id").alias("point_id"))
@@ -84,7 +82,7 @@ def join_on_grid(points: DataFrame, boxes: DataFrame, grid: Grid, strict: bool =
     """``rect_id, point_id`` pairs on a given grid."""
     pts = tile_points(points.select("point_id", "x", "y"), grid)
     bxs = grid.tile_boxes(boxes.select("rect_id", "xmin", "ymin", "xmax", "ymax"))
-    return _pairs(points, bxs, pts, strict)
+    return _pairs(bxs, pts, strict)
 
 
 def spatial_join(
@@ -154,7 +152,3 @@ def match_counts(pairs: DataFrame, probes: DataFrame, key: str, keep: tuple[str,
     return probes.select(key, *keep).join(counts, key, "left").select(
         key, *keep, F.coalesce("n_points", F.lit(0)).cast("long").alias("n_points")
     )
-
-
-def split_factor(n: int, per_task: int) -> int:
-    return max(1, math.ceil(n / max(1, per_task)))
