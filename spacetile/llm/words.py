@@ -112,3 +112,11 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         here = np.minimum(at + k, len(words.hashes) - 1) if len(at) else at
         sums += np.where(k < left, words.hashes[here] * _GAPS[k], np.uint64(0))
     return owner, mix(sums)
+
+
+def sequence_hashes(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run ``starts[i]:ends[i]`` of words, the same wherever the run stands."""
+    n = len(words.hashes)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(words.hashes * _powers_of(_BASE, n), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers_of(_BASE_INVERSE, n + 1)[starts] + (ends - starts).astype(np.uint64))
