@@ -6,12 +6,12 @@ gets one tile and a box every tile it meets, and the join becomes an
 equi-join on the tile with ``covers`` as the residual condition.  A point has
 exactly one tile, so no pair is produced twice and no ``distinct`` is needed.
 
-Dense tiles are split: every tile whose point count exceeds the per-task
-target gets several salt buckets; its points are spread over them by a hash of
-``point_id`` and each box on that tile is copied to every bucket.  The
-per-tile counts are one small aggregate (bounded by the tile count).  The join
-keys are then ``(tile_id, salt)``, so no task receives more than about the
-target number of points of any tile however skewed the data is.
+Busy tiles are split: a tile with more points, or more comparisons of points
+with boxes, than one task should take gets several salt buckets; its points are
+spread over them by a hash of ``point_id`` and each box on that tile is copied
+to every bucket.  The per-tile counts are small aggregates (bounded by the tile
+count).  The join keys are then ``(tile_id, salt)``, so no task receives more
+than about the target amount of any tile's work however skewed the data is.
 """
 
 from __future__ import annotations
@@ -20,20 +20,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spacetile.functions.geometry import covers
-from spacetile.operators.tiling import AdaptiveGrid, EqualGrid, Grid, tile_points
+from spacetile.operators.tiling import AdaptiveGrid, EqualGrid, Grid, grid_side, tile_points
 
 # Points of one tile handled by one task before the tile is split.
 DEFAULT_POINTS_PER_TASK = 250_000
+# Comparisons of points with boxes in one tile before it is split.
+COMPARISONS_PER_TASK = 500_000
+# Points that an average tile of a join holds, and tiles along an axis at the least.
+POINTS_PER_TILE, LEAST_SIDE = 500, 8
 # Largest box set joined by broadcast in the nested-loop baseline.
 MAX_BROADCAST_BOXES = 2_000_000
 
 
-def tile_salts(points_tiled: DataFrame, points_per_task: int = DEFAULT_POINTS_PER_TASK) -> DataFrame:
-    """``tile_id, n_points, salts`` for every non-empty tile (one row per tile)."""
-    counts = points_tiled.groupBy("tile_id").agg(F.count(F.lit(1)).alias("n_points"))
-    return counts.withColumn(
-        "salts", F.greatest(F.lit(1), F.ceil(F.col("n_points") / F.lit(points_per_task))).cast("int")
-    )
+def tile_salts(
+    points_tiled: DataFrame,
+    points_per_task: int = DEFAULT_POINTS_PER_TASK,
+    probes_tiled: DataFrame | None = None,
+) -> DataFrame:
+    """``tile_id, n_points, salts`` for every tile with points, one row per tile.
+
+    With ``probes_tiled``, only tiles that have probes too are listed, and the comparisons count as well.
+    """
+    stats = points_tiled.groupBy("tile_id").agg(F.count(F.lit(1)).alias("n_points"))
+    work = F.col("n_points") / F.lit(points_per_task)
+    if probes_tiled is not None:
+        stats = stats.join(probes_tiled.groupBy("tile_id").agg(F.count(F.lit(1)).alias("n_probes")), "tile_id")
+        # More buckets than points would be empty.
+        compared = F.least("n_points", F.col("n_points") * F.col("n_probes") / F.lit(COMPARISONS_PER_TASK))
+        work = F.greatest(work, compared)
+    return stats.select("tile_id", "n_points", F.greatest(F.lit(1), F.ceil(work)).cast("int").alias("salts"))
 
 
 def salted_tile_join(
@@ -48,7 +63,7 @@ def salted_tile_join(
     ``tile_id`` per row.  The salt table is collected (one row per non-empty
     tile, bounded by the grid) and broadcast to both sides.
     """
-    stats = tile_salts(points_tiled, points_per_task)
+    stats = tile_salts(points_tiled, points_per_task, probes_tiled)
     rows = stats.where(F.col("salts") > 1).select("tile_id", "salts").collect()
     if not rows:
         pts = points_tiled.withColumn("salt", F.lit(0))
@@ -89,8 +104,8 @@ def spatial_join(
     points: DataFrame,
     boxes: DataFrame,
     strategy: str = "adaptive",
-    nx: int = 8,
-    ny: int = 8,
+    nx: int | None = None,
+    ny: int | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """All ``(rect_id, point_id)`` pairs where the box covers the point.
@@ -99,9 +114,14 @@ def spatial_join(
     ``rect_id, xmin, ymin, xmax, ymax``.  Strategies: ``grid`` (equal tiles
     over the points' extent), ``adaptive`` (density-following tiles) and
     ``cartesian`` (every point against every box, the reference answer).
+    ``nx`` and ``ny`` are the numbers of tiles along the axes, by default as
+    many as the number of points asks for.
     """
     if strategy == "cartesian":
         return cartesian_join(points, boxes, strict)
+    if nx is None or ny is None:
+        side = max(LEAST_SIDE, grid_side(points.count(), POINTS_PER_TILE))
+        nx, ny = nx or side, ny or side
     if strategy == "grid":
         grid: Grid = EqualGrid.over(points, nx, ny)
     elif strategy == "adaptive":
@@ -142,7 +162,7 @@ def group_matches(pairs: DataFrame) -> DataFrame:
     """
     return pairs.groupBy("rect_id").agg(
         F.count(F.lit(1)).cast("long").alias("n_points"),
-        F.sort_array(F.collect_set("point_id")).alias("point_ids"),
+        F.sort_array(F.collect_list("point_id")).alias("point_ids"),
     )
 
 

@@ -16,6 +16,7 @@ brought to the driver; tiling the rows is a projection on the executors.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,15 +26,21 @@ from pyspark.sql import functions as F
 QUANTILE_ACCURACY = 10_000
 
 
-def _bucket(c: Column, cuts: list[float]) -> Column:
+def _pick(c: Column, cuts: Sequence[float], leaf: Callable[[int], Column]) -> Column:
+    """``leaf(i)`` for the number ``i`` of sorted cuts at or below ``c``, found by halving."""
+
+    def between(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return leaf(lo)
+        mid = (lo + hi) // 2
+        return F.when(c >= F.lit(cuts[mid]), between(mid + 1, hi)).otherwise(between(lo, mid))
+
+    return between(0, len(cuts))
+
+
+def _bucket(c: Column, cuts: Sequence[float]) -> Column:
     """Number of cuts at or below ``c``: a monotone bucket index in ``[0, len(cuts)]``."""
-    if not cuts:
-        return F.lit(0).cast("long")
-    terms = [F.when(c >= F.lit(v), 1).otherwise(0) for v in cuts]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total.cast("long")
+    return _pick(c, cuts, lambda i: F.lit(i).cast("long"))
 
 
 @dataclass(frozen=True)
@@ -137,16 +144,13 @@ class AdaptiveGrid:
         return _bucket(x, list(self.x_cuts))
 
     def row(self, slab: Column, y: Column) -> Column:
-        expr = F.lit(0).cast("long")
-        for s, cuts in enumerate(self.y_cuts):
-            expr = F.when(slab == F.lit(s), _bucket(y, list(cuts))).otherwise(expr)
-        return expr
+        return _pick(slab, range(1, len(self.y_cuts)), lambda s: _bucket(y, self.y_cuts[s]))
 
     def tile(self, x: str | Column = "x", y: str | Column = "y") -> Column:
         x = F.col(x) if isinstance(x, str) else x
         y = F.col(y) if isinstance(y, str) else y
-        s = self.slab(x)
-        return (s * F.lit(self.rows) + self.row(s, y)).alias("tile_id")
+        first = lambda s: F.lit(s * self.rows).cast("long")
+        return _pick(x, self.x_cuts, lambda s: first(s) + _bucket(y, self.y_cuts[s])).alias("tile_id")
 
     def tile_boxes(self, boxes: DataFrame) -> DataFrame:
         """One row per box and tile it meets: slabs from ``xmin`` to ``xmax``, then rows per slab."""

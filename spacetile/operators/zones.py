@@ -5,8 +5,8 @@ an equal grid over the zones' extent and broadcast; each trip computes its
 tile with a projection and finds its candidate zones by a broadcast hash join
 on the tile, with the closed rectangle test as residual condition.  The trip
 side is never shuffled for the lookup, so a zone holding a large share of all
-trips costs nothing extra.  A zone set too large to broadcast falls back to the
-salted tile join.
+trips costs nothing extra.  A zone set too large to broadcast is joined on the same keys
+by a shuffle.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spacetile.functions.geometry import covers
-from spacetile.operators.join import MAX_BROADCAST_BOXES, join_on_grid
 from spacetile.operators.tiling import EqualGrid
 
+# Zones times the tiles they lie on, up to which the zone side is broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def zone_boxes(zones: DataFrame) -> DataFrame:
     """Zones with all four bounds as boxes: ``zone_id, xmin, ymin, xmax, ymax`` (lon is x)."""
@@ -47,16 +49,15 @@ def locate(
     box holds produce no row; with ``how="left"`` they get one row with a NULL
     key.
     """
-    if boxes.count() > MAX_BROADCAST_BOXES:
-        if keep or how != "inner":
-            raise ValueError("zone sets beyond the broadcast bound support inner lookups only")
-        renamed = boxes.withColumnRenamed(key, "rect_id")
-        return join_on_grid(points, renamed, EqualGrid.over(points)).withColumnRenamed("rect_id", key)
     e = boxes.agg(F.min("xmin"), F.max("xmax"), F.min("ymin"), F.max("ymax")).first()
     if e[0] is None:
-        return points.select("point_id", F.lit(None).cast("int").alias(key)).limit(0)
+        none = points.select("point_id", *keep, F.lit(None).cast(boxes.schema[key].dataType).alias(key))
+        return none if how == "left" else none.limit(0)
     grid = EqualGrid(float(e[0]), float(e[1]), float(e[2]), float(e[3]), side, side)
-    placed = grid.tile_boxes(boxes).alias("z")
+    placed = grid.tile_boxes(boxes)
+    if placed.count() <= MAX_BROADCAST_ROWS:
+        placed = F.broadcast(placed)
+    placed = placed.alias("z")
     inside = (
         (F.col("x") >= F.lit(grid.x0)) & (F.col("x") <= F.lit(grid.x1))
         & (F.col("y") >= F.lit(grid.y0)) & (F.col("y") <= F.lit(grid.y1))
@@ -69,6 +70,6 @@ def locate(
     cond = (F.col("p.tile_id") == F.col("z.tile_id")) & covers(
         "p.x", "p.y", "z.xmin", "z.ymin", "z.xmax", "z.ymax"
     )
-    return pts.join(F.broadcast(placed), cond, how).select(
+    return pts.join(placed, cond, how).select(
         "p.point_id", *[f"p.{c}" for c in keep], F.col(f"z.{key}").alias(key)
     )

@@ -91,6 +91,11 @@ def cube_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.cube_moments(trip_cube(_trips(spark, data_dir)), DEFAULT)
 
 
+def neighbor_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of cells ``w`` in the 3 x 3 x 3 neighbourhood of every occupied cell."""
+    return trip_cube(_trips(spark, data_dir)).select(*C.CELL, C.neighbor_count(DEFAULT).alias("w"))
+
+
 def neighbor_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block sum ``l`` of every cell over its 3 x 3 x 3 neighbourhood."""
     return C.neighbor_sums(trip_cube(_trips(spark, data_dir)), DEFAULT)

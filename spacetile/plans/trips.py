@@ -19,6 +19,7 @@ from spacetile.sources.storage import new_work_dir, read_table
 from spacetile.sources.trips import (
     TRIP_COLUMNS,
     first_arrivals,
+    first_bad_lines,
     latest_arrivals,
     parse_trip_lines,
     rejected_lines,
@@ -47,8 +48,16 @@ def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-header line that fails to parse, with the first reason."""
-    return rejected_lines(parse_trip_lines(_lines(spark, data_dir)))
+    """Quarantine table of every non-header line that fails to parse, with the first reason; written and read back."""
+    path = new_work_dir(spark, "rejects")
+    rejected = rejected_lines(parse_trip_lines(_lines(spark, data_dir)))
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
+
+
+def trip_files_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: the first invalid line, its reason and the valid lines above it."""
+    return first_bad_lines(parse_trip_lines(_lines(spark, data_dir)))
 
 
 def trip_line_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,42 +78,55 @@ def trip_line_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LOADED = (
+    "file_name string, line_no long, pickup_ts timestamp_ntz, lon double, lat double, reason string, line string, "
+    "outcome string, part int"
+)
+# Folders that loaded lines are spread over by file name; a run looks for earlier lines only in those of its own files.
+PARTS = 64
+
+
 def ingest_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Load raw lines into a typed table and a quarantine below ``output``; safe to re-run.
 
     Lines whose ``(file_name, line_no)`` is already in either output are
-    skipped by an anti-join on the key.  The typed rows
-    and the quarantine rows of one run are appended by a single write,
-    partitioned by outcome, so a stop leaves either the whole run or nothing.
-    Returns the typed table and the quarantine as they stand after the run.
+    skipped by an anti-join on the key, which reads only the folders that
+    lines of the arriving files can be in.  The typed rows and the quarantine
+    rows of one run are appended by a single write, partitioned by outcome, so
+    a stop leaves either the whole run or nothing.  A run without loadable
+    lines changes nothing.  Returns the typed table and the quarantine as they
+    stand after the run.
     """
     spark = lines.sparkSession
-    parsed = parse_trip_lines(lines).where(F.col("status") != "header")
-    loaded = _loaded_keys(spark, output)
-    if loaded is not None:
+    part = F.pmod(F.hash("file_name"), F.lit(PARTS)).cast("int")
+    parsed = parse_trip_lines(lines).where(F.col("status") != "header").withColumn("part", part)
+    if _exists(spark, output):
+        own = [r[0] for r in lines.select(part).distinct().collect()]
+        loaded = _loaded(spark, output).where(F.col("part").isin(own)).select("file_name", "line_no")
         parsed = parsed.join(loaded, ["file_name", "line_no"], "left_anti")
     out = parsed.select(
         *TYPED,
         F.when(F.col("status") != "valid", F.col("status")).alias("reason"),
         F.when(F.col("status") != "valid", F.col("line")).alias("line"),
         F.when(F.col("status") == "valid", "typed").otherwise("quarantine").alias("outcome"),
+        "part",
     )
-    out.write.mode("append").partitionBy("outcome").parquet(output)
+    out.write.mode("append").partitionBy("outcome", "part").parquet(output)
     return loaded_tables(spark, output)
 
 
-def _loaded_keys(spark: SparkSession, output: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(output).select("file_name", "line_no")
-    except Exception as exc:  # no earlier run yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def _loaded(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(LOADED).parquet(output)
 
 
 def loaded_tables(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
     """``(typed, quarantine)`` tables written by :func:`ingest_lines`."""
-    df = spark.read.parquet(output)
+    df = _loaded(spark, output)
     typed = df.where(F.col("outcome") == "typed").select(*TYPED)
     quarantine = df.where(F.col("outcome") == "quarantine").select(*QUARANTINE)
     return typed, quarantine

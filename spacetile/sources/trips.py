@@ -62,8 +62,11 @@ def latest_arrivals(trips: DataFrame) -> DataFrame:
 
 # --- raw CSV lines -----------------------------------------------------------
 
-# A comma splits two fields when an even number of double quotes follows it.
-QUOTE_AWARE_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A field and the comma after it, read from the left; commas between two double quotes belong to the field.
+FIELD_AND_COMMA = r'\G((?:[^",]++|"[^"]*+(?:"|\z))*+),'
+FIELD_END = "\x00"
+# A plain decimal number, as meters write it: no hexadecimal digits, type letters or words.
+DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 # A year-first date, dashes or slashes used consistently, optionally a time.
 YEAR_FIRST_DATE = r"^(\d{4})([-/])(\d{2})\2(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?\z"
 HEADER_FIRST_FIELD = "VendorID"
@@ -122,7 +125,7 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     split = _stage(lines, keep, _body=body)
     # Lines without a quote, nearly all of them, take the plain split.
     fields = F.when(F.instr("_body", '"') == 0, F.split("_body", ",")).otherwise(
-        F.split("_body", QUOTE_AWARE_COMMA)
+        F.split(F.regexp_replace("_body", FIELD_AND_COMMA, "$1" + FIELD_END), FIELD_END)
     )
     split = _stage(split, keep, _blank=F.col("_body").rlike(r"^\s*\z"), _f=fields)
     f = F.col("_f")
@@ -134,8 +137,8 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     typed = _stage(
         cleaned, [*keep, "_blank", "_n", "_f0"],
         pickup_ts=_year_first_timestamp(F.col("_f1")),
-        lon=F.col("_f5").try_cast("double"),
-        lat=F.col("_f6").try_cast("double"),
+        lon=F.when(F.col("_f5").rlike(DECIMAL), F.col("_f5").try_cast("double")),
+        lat=F.when(F.col("_f6").rlike(DECIMAL), F.col("_f6").try_cast("double")),
     )
     status = (
         F.when(F.col("_f0") == HEADER_FIRST_FIELD, "header")
@@ -160,6 +163,30 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_trips(lines: DataFrame) -> DataFrame:
-    """Valid pickup records of raw trip lines; headers and invalid lines are dropped."""
-    return valid_trip_records(parse_trip_lines(lines))
+def first_bad_lines(parsed: DataFrame) -> DataFrame:
+    """``file_name, bad_line_no, reason, n_before``: where a strict load of each file would stop.
+
+    ``n_before`` counts the valid lines above the first invalid one, or all valid lines of a sound file.
+    """
+    bad = F.when(F.col("status").isin(*REASONS), F.struct("line_no", "status"))
+    stops = parsed.groupBy("file_name").agg(F.min(bad).alias("stop"))
+    valid = parsed.where(F.col("status") == "valid").select("file_name", "line_no")
+    above = valid.join(stops, "file_name").where(F.col("stop").isNull() | (F.col("line_no") < F.col("stop.line_no")))
+    counts = above.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_before"))
+    return stops.join(counts, "file_name", "left").select(
+        "file_name", F.col("stop.line_no").alias("bad_line_no"), F.col("stop.status").alias("reason"),
+        F.coalesce("n_before", F.lit(0)).cast("long").alias("n_before"),
+    )
+
+
+def read_trips(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Valid pickup records of raw trip lines without headers.
+
+    Invalid lines are dropped; with ``strict`` the first one raises an error that names its file and line.
+    """
+    parsed = parse_trip_lines(lines)
+    if strict:
+        bad = parsed.where(F.col("status").isin(*REASONS)).orderBy("file_name", "line_no").select("file_name", "line_no", "status").first()
+        if bad:
+            raise ValueError(f"{bad[0]}, line {bad[1]}: {bad[2]}")
+    return valid_trip_records(parsed)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from spacetile.operators.join import tile_salts
 from spacetile.plans import hotspots, spatial, trips
 
 
@@ -44,3 +45,10 @@ def test_zone_lookup_does_not_shuffle_trips_for_the_join(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     plan = _plan(trips.trip_zone_pairs(spark, d))
     assert "BroadcastHashJoin" in plan and "NestedLoopJoin" not in plan
+
+
+def test_a_tile_with_many_boxes_is_split(spark):
+    points = spark.range(2_000).selectExpr("id AS point_id", "0L AS tile_id")
+    boxes = spark.range(5_000).selectExpr("0L AS tile_id")
+    assert tile_salts(points).first().salts == 1
+    assert tile_salts(points, probes_tiled=boxes).first().salts == 20
