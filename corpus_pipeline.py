@@ -22,6 +22,13 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     """``docs`` with changed texts and their lengths."""
     changed = docs.withColumn("text", text)
@@ -40,15 +47,18 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; drop documents of which nothing is left."""
-    cut = remove_repeats(docs).where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
+    removed = _free_name(docs, "removed")
+    cut = remove_repeats(docs, removed=removed).where((F.size(removed) == 0) | F.col("text").rlike(r"\S"))
     return _with_text(cut, F.col("text")).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets by a placeholder."""
-    found = find_secrets(docs).where(F.size("spans") > 0).groupBy("doc_id").agg(F.max("spans").alias("found_spans"))
+    spans = _free_name(docs, "spans")
+    found = find_secrets(docs).where(F.size("spans") > 0).groupBy("doc_id").agg(F.max("spans").alias(spans))
     joined = docs.join(found, "doc_id", "left")
-    return _with_text(joined, F.when(F.col("found_spans").isNotNull(), redact(F.col("text"), F.col("found_spans"))).otherwise(F.col("text"))).select(docs.columns)
+    hidden = F.when(F.col(spans).isNotNull(), redact(F.col("text"), F.col(spans))).otherwise(F.col("text"))
+    return _with_text(joined, hidden).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -117,8 +117,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, train: Column, most: int =
 
     sample = labelled_sample(docs, labels.select("doc_id", "quality"), "quality", train, most)
     rows = sample.select("label", "text").mapInArrow(measured, "label int, x array<double>").toArrow()
-    x = np.array(rows["x"].to_pylist(), float).reshape(len(rows), -1)
-    ranking = fit_ranking(x, rows["label"].to_numpy()) if len(rows) else fit_ranking(measure(pa.array([""])), np.ones(1))
+    x = np.array(rows["x"].to_pylist(), float) if len(rows) else measure(pa.array([""]))
+    ranking = fit_ranking(x, rows["label"].to_numpy())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

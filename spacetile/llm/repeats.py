@@ -59,11 +59,11 @@ def _units(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(hashed, "digest long, doc_id long, unit int")
 
 
-def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS, removed: str = "removed") -> DataFrame:
     """``docs`` (``doc_id, text`` and any other columns) without the passages that an earlier document has.
 
-    Documents rank by ``doc_id``, and units of one document by their place. The column ``removed`` is added,
-    or replaced: (start, end) of each removed passage in the original text, in code points. Rows without
+    Documents rank by ``doc_id``, and units of one document by their place. The column named by ``removed`` is
+    added, or replaced: (start, end) of each removed passage in the original text, in code points. Rows without
     an id or without text stay as they are; rows with equal ids count as one document.
     """
     spark = docs.sparkSession
@@ -89,7 +89,7 @@ def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
             yield pa.record_batch({"doc": batch["doc"], "text": pa.array(texts, pa.string()), "removed": pa.array(removed, kind)})
 
     done = marked.mapInArrow(cut, schema)
-    return done.select(*(F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "removed"), "removed")
+    return done.select(*(F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != removed), F.col("removed").alias(removed))
 
 
 def _without(text: str, units: np.ndarray, passage_words: int) -> tuple[str, list[dict[str, int]]]:

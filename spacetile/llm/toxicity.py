@@ -222,7 +222,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column, most: int
                     last = np.r_[row[order][1:] != row[order][:-1], True] if len(order) else np.zeros(0, bool)
                     picked = order[last]
                     got += [(k, int(size[i])) for i in picked]
-                    x += list(gather(both[k], first[picked], size[picked])[0].transpose(1, 0, 2).reshape(len(picked), -1))
+                    x += list(gather(both[k], first[picked], size[picked])[0].transpose(1, 0, 2).reshape(len(picked), 2 * WINDOW))
             yield pa.record_batch({"label": pa.array([g[0] for g in got], pa.int32()), "size": pa.array([g[1] for g in got], pa.int32()), "x": pa.array(x, pa.list_(pa.float32()))})
 
     rows = sample.mapInArrow(strongest, "label int, size int, x array<float>").toArrow()
