@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spacetile.llm.components import connected, labels_of
 from spacetile.llm.words import blocks, mix, shingles, split_words
-from spacetile.sources.storage import checkpoint, new_work_dir, read_table
+from spacetile.sources.storage import checkpoint, read_table
 
 #: Shingles that two near copies have in common among their rarest ones, at the least. Holds from a similarity of 0.7 on.
 SHARED = 3
@@ -166,15 +166,16 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     known = checkpoint(rows.mapInArrow(keys, "doc_id long, key long, n_shingles long"))
     first = known.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("id"))  # one text stands for all with its set
 
-    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "rarest-shingles")
-    _rarest(rows, size, percent, _frequent_shingles(rows, size)).write.parquet(path)
-    rarest = spark.read.schema("shingle long, key long, n long").parquet(path)
-    shared = rarest.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("shingle")
-    shared = checkpoint(rarest.join(shared, "shingle").distinct())
+    # Nearly all shingles occur once. They are counted first, so that only the others are moved around;
+    # finding them again costs less than keeping them all.
+    rarest = _rarest(rows, size, percent, _frequent_shingles(rows, size))
+    twice = rarest.groupBy("shingle").count().where("count > 1").select("shingle")
+    repeated = checkpoint(rarest.join(twice, "shingle").distinct())
+    often = repeated.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
+    shared = repeated.join(often, "shingle")
 
     # A text's group is its most frequent shared shingle, which most of its near copies have too.
-    often = shared.groupBy("shingle").agg(F.count("*").alias("often"))
-    group = shared.join(often, "shingle").groupBy("key").agg(F.max(F.struct("often", "shingle")).alias("top"))
+    group = shared.groupBy("key").agg(F.max(F.struct("often", "shingle")).alias("top"))
     parts = F.ceil(F.col("top.often") / GROUP_MEMBERS)
     group = checkpoint(group.select("key", F.xxhash64("top.shingle", F.pmod(F.xxhash64("key"), parts)).alias("group")))
     matrix = shared.join(group, "key").groupBy("shingle", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))

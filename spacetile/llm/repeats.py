@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spacetile.llm.words import Words, blocks, sequence_hashes, split_words
-from spacetile.sources.storage import new_work_dir, read_table
+from spacetile.sources.storage import read_table
 
 #: Words of repeated units in a row that make a passage. The ends of a copied passage fall into units
 #: shared with the text around it, so this is less than the shortest passage that is surely found, 50 words.
@@ -66,17 +66,15 @@ def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS, removed:
     added, or replaced: (start, end) of each removed passage in the original text, in code points. Rows without
     an id or without text stay as they are; rows with equal ids count as one document.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    path = new_work_dir(spark, "text-units")
-    _units(rows.where("doc_id IS NOT NULL")).write.parquet(path)
-    units = spark.read.schema("digest long, doc_id long, unit int").parquet(path)
+    units = _units(rows.where("doc_id IS NOT NULL"))  # hashed twice, which costs less than keeping them
     place = F.struct("doc_id", "unit")
-    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("digest", "first")
+    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
     repeated = units.join(first, "digest").where(place != F.col("first")).groupBy("doc_id").agg(F.collect_set("unit").alias("units"))
 
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
-    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    others = [c for c in docs.columns if c not in ("text", removed)]
+    whole = docs.select(F.struct(*others).alias("doc"), F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     marked = whole.join(repeated.withColumnRenamed("doc_id", "id"), "id", "left").select("doc", "text", "units")
     schema = T.StructType([marked.schema["doc"], T.StructField("text", T.StringType()), T.StructField("removed", span)])
 
