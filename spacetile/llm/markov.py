@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from spacetile.llm.documents import remainder
 from spacetile.llm.words import blocks, mix, split_words
-from spacetile.sources.storage import checkpoint, new_work_dir, read_table
+from spacetile.sources.storage import new_work_dir, read_table
 
 STATES = 8
 #: Words with a probability of their own, at the most.
@@ -45,7 +45,7 @@ class Lexicon:
 
     def __init__(self, hashes: np.ndarray):
         """``hashes`` by falling frequency. A word finds its number in one of two slots; the rare word whose slots are taken goes without."""
-        self.hashes = np.concatenate([[END, np.uint64(0)], hashes[hashes != END]]).astype(np.uint64)
+        self.hashes = np.concatenate([np.array([END, 0], np.uint64), hashes[hashes != END]])
         self.slots = np.ones((2, 1 << _SLOT_BITS), np.int32)
         left = np.arange(2, len(self.hashes), dtype=np.int32)
         for k in (0, 1):
@@ -54,6 +54,10 @@ class Lexicon:
             left = np.delete(left, first)
         self.numbered = np.delete(np.arange(len(self.hashes)), left)
 
+    def __reduce__(self) -> tuple:
+        """Tasks get the hashes alone and fill the slots anew."""
+        return Lexicon, (self.hashes[2:],)
+
     @staticmethod
     def _slot(hashes: np.ndarray, k: int) -> np.ndarray:
         return (hashes >> np.uint64(64 - _SLOT_BITS * (k + 1)) & np.uint64((1 << _SLOT_BITS) - 1)).astype(np.int64)
@@ -152,39 +156,68 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _sections(rows: np.ndarray) -> np.ndarray:
+    """Bounds of rows that are no longer than SECTION."""
+    parts = -(-np.diff(rows) // SECTION)
+    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    return np.concatenate([np.repeat(rows[:-1], parts) + part * SECTION, rows[-1:]])
+
+
+_COLUMNS = [f"s{k}" for k in range(STATES)]
+_COUNTS = "key int, " + ", ".join(f"{c} float" for c in _COLUMNS)
+
+
+def _as_rows(counts: Model) -> pa.RecordBatch:
+    """Counts as rows: words under their number, then the states' followers and beginnings under negative keys."""
+    seen = np.flatnonzero(counts.emit.any(1))
+    key = np.concatenate([seen, -1 - np.arange(STATES + 1)])
+    values = np.concatenate([counts.emit[seen], counts.follow, counts.first[None]]).astype(np.float32)
+    return pa.record_batch([pa.array(key, pa.int32()), *map(pa.array, values.T.copy())], ["key", *_COLUMNS])
+
+
+def _from_rows(rows: pa.Table, words: int) -> Model:
+    values = np.zeros((words + STATES + 1, STATES))
+    values[rows["key"].to_numpy()] = np.column_stack([rows[c].to_numpy() for c in _COLUMNS])  # negative keys count from the end
+    return Model(values[-1 - STATES], values[-1 : -1 - STATES : -1], values[:words])
+
+
+def _next_model(counts: Model) -> Model:
+    """The model that makes these counts likeliest, with some shared counts."""
+    overall = counts.emit.sum(1, keepdims=True) + 1
+    emit = counts.emit + SHARED_COUNTS * overall / overall.sum()
+    first, follow = counts.first + 1, counts.follow + 0.1
+    return Model(first / first.sum(), follow / follow.sum(1, keepdims=True), (emit / emit.sum(0)).astype(np.float32))
+
+
+def _part_states(some: DataFrame, lexicon: Lexicon, model: Model) -> Model:
+    """The first passes, over a few documents that one task reads at once."""
+
+    def passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(lexicon.number(hashes), _sections(rows)) for batch in batches for _, hashes, rows in _texts(batch)]
+        counts, now = None, model
+        for _ in range(FIRST_PASSES if parts else 0):
+            counts = Model(*(sum(x) for x in zip(*(expected_counts(now, *part) for part in parts))))
+            now = _next_model(counts)
+        if counts:
+            yield _as_rows(counts)
+
+    counted = some.select("text").coalesce(1).mapInArrow(passes, _COUNTS).toArrow()
+    return _next_model(_from_rows(counted, len(model.emit))) if len(counted) else model
+
+
 def _train(docs: DataFrame, lexicon: Lexicon, model: Model) -> Model:
-    """One Baum-Welch pass. At most OWN_WORDS rows come back to the driver."""
+    """One Baum-Welch pass over all documents. A row for each word with a number comes back to the driver."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = [np.zeros_like(x) for x in model]
+        total = [np.zeros(x.shape) for x in model]
         for batch in batches:
             for _, hashes, rows in _texts(batch):
-                size = np.diff(rows)
-                parts = -(-size // SECTION)
-                part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-                cuts = np.concatenate([np.repeat(rows[:-1], parts) + part * SECTION, rows[-1:]])
-                for sums, new in zip(total, expected_counts(model, lexicon.number(hashes), cuts)):
+                for sums, new in zip(total, expected_counts(model, lexicon.number(hashes), _sections(rows))):
                     sums += new
-        first, follow, emit = total
-        seen = np.flatnonzero(emit.any(1))
-        key = np.concatenate([seen, -1 - np.arange(STATES), [-1 - STATES]])
-        values = np.concatenate([emit[seen], follow, first[None]]).astype(np.float32)
-        yield pa.record_batch([pa.array(key, pa.int32()), *map(pa.array, values.T.copy())], ["key", *(f"s{k}" for k in range(STATES))])
-
-    columns = [f"s{k}" for k in range(STATES)]
-    counted = docs.select("text").mapInArrow(expect, "key int, " + ", ".join(f"{c} float" for c in columns))
-    summed = counted.groupBy("key").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
-    key, values = summed["key"].to_numpy(), np.column_stack([summed[c].to_numpy() for c in columns])
-    first, follow, emit = (np.zeros_like(x) for x in model)
-    emit[key[key >= 0]] = values[key >= 0]
-    for k in np.flatnonzero(key < 0):
-        if key[k] == -1 - STATES:
-            first += values[k]
-        else:
-            follow[-1 - key[k]] = values[k]
-    overall = emit.sum(1, keepdims=True) + 1
-    emit += SHARED_COUNTS * overall / overall.sum()
-    return Model((first + 1) / (first + 1).sum(), (follow + 0.1) / (follow + 0.1).sum(1, keepdims=True), emit / emit.sum(0))
+        yield _as_rows(Model(*total))
+
+    counted = docs.select("text").mapInArrow(expect, _COUNTS)
+    return _next_model(_from_rows(counted.groupBy("key").agg(*(F.sum(c).alias(c) for c in _COLUMNS)).toArrow(), len(model.emit)))
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
@@ -214,9 +247,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     others, kinds = int(own[1]), int(totals[1] - (own[2:] > 0).sum() - (own[0] > 0))
 
     model = new_model(own)
-    some = checkpoint(training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST_DOCUMENTS).repartition(8))
-    for _ in range(FIRST_PASSES):
-        model = _train(some, lexicon, model)
+    model = _part_states(training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST_DOCUMENTS), lexicon, model)
     for _ in range(PASSES):
         model = _train(training, lexicon, model)
     return _scored(rows, counts, lexicon, model, own, totals[0], totals[1], others, kinds)
