@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -50,6 +52,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder, cutting its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` reliably in the shared checkpoint folder, cutting its lineage.
+
+    The shuffle files behind it are removed as soon as it is written, not when the driver next
+    collects garbage, so a job of many steps holds the files of one step at a time.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(_REMOVE_SHUFFLE_FILES, "false")
+    spark.conf.set(_REMOVE_SHUFFLE_FILES, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a plan of its own: ``df`` may be used again
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLE_FILES, before)
