@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spacetile.functions.cells import CubeSpec, cell_corner, day_slot
 from spacetile.operators import cube as C
+from spacetile.sources.lines import load_lines
 from spacetile.sources.sinks import read_hotspots, write_hotspots
 from spacetile.sources.storage import new_work_dir, read_table
 from spacetile.sources.trips import parse_trip_lines, valid_trip_records
@@ -184,8 +185,9 @@ def hotspot_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def main(argv: list[str] | None = None) -> int:
     """``spark-submit -m spacetile.plans.hotspots INPUT OUTPUT``.
 
-    INPUT is a folder of trip CSV files (or a Parquet table of lines with
-    ``file_name, line_no, line``); OUTPUT receives one headerless CSV.
+    INPUT is a folder of trip CSV files, a Parquet table of lines with
+    ``file_name, line_no, line``, or a typed trip table with ``trip_id``
+    (Parquet); OUTPUT receives one headerless CSV.
     """
     args = list(sys.argv[1:] if argv is None else argv)
     if len(args) != 2:
@@ -193,9 +195,10 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     src, out = args
     spark = SparkSession.builder.appName("spacetile-hotspots").getOrCreate()
-    from spacetile.sources.lines import load_lines
-
-    hotspots_from_lines(load_lines(spark, src), out)
+    if src.rstrip("/").endswith(".parquet") and "trip_id" in (trips := spark.read.parquet(src)).columns:
+        hotspots_from_trip_table(trips, out)
+    else:
+        hotspots_from_lines(load_lines(spark, src, numbered=False), out)
     return 0
 
 

@@ -38,8 +38,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def load_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Numbered lines from a Parquet table of lines or from a folder of text files."""
+def load_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """Lines from a Parquet table of lines or from a folder of text files.
+
+    Numbering text files shuffles every line; without ``numbered``, their ``line_no`` is null instead.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).select("file_name", "line_no", "line")
-    return read_text_lines(spark, path)
+    if numbered:
+        return read_text_lines(spark, path)
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line")
+    )
