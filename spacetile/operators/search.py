@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from spacetile.functions.geometry import Envelope, covers, distance
 from spacetile.operators.join import DEFAULT_POINTS_PER_TASK, salted_tile_join
 from spacetile.operators.ranking import DEFAULT_ROWS_PER_TASK, rank_within
-from spacetile.operators.tiling import AdaptiveGrid, EqualGrid, grid_side, tile_points
+from spacetile.operators.tiling import EqualGrid, tile_points
+from spacetile.sources.storage import checkpoint
 
 # The fixed query window and location of the range and kNN scripts, corners
 # normalised: x in [32.99, 35.08], y in [-113.79, -109.73]; query point
@@ -90,6 +91,44 @@ def _box_max_dist(qx, qy):
     return F.sqrt(dx * dx + dy * dy)
 
 
+def _tiles_near(tiles: DataFrame, requests: DataFrame, grid: EqualGrid, depth: int) -> DataFrame:
+    """``request_id, qx, qy, k, r, tile_id``: the tiles that can hold one of a request's k nearest points.
+
+    The search starts from one block that holds everything and looks into
+    smaller ones, 4 x 4 to a block, ``depth`` times.  At each step a request's blocks,
+    ordered by their farthest corner, are accumulated until they hold ``k``
+    points; that distance ``r`` bounds the k-th neighbour, and blocks beyond
+    it are left.  So a request never meets the tiles far from it.
+    """
+    side = F.lit(grid.ny)
+    ix, iy = F.floor(F.col("tile_id") / side), F.col("tile_id") % side
+    found = requests.select(
+        "request_id", "qx", "qy", "k", F.lit(float("inf")).alias("r"), F.lit(0).cast("long").alias("tile_id")
+    )
+    by_request = Window.partitionBy("request_id")
+    by_far = by_request.orderBy("far", "tile_id").rowsBetween(Window.unboundedPreceding, 0)
+    for step in range(depth - 1, -1, -1):
+        block = lambda bits: F.shiftright(ix, bits) * side + F.shiftright(iy, bits)
+        blocks = tiles.groupBy(block(2 * step + 2).alias("outer"), block(2 * step).alias("inner")).agg(
+            F.sum("n_points").alias("n_points"),
+            F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"),
+            F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax"),
+        )
+        inside = found.alias("q").join(blocks.alias("t"), F.col("q.tile_id") == F.col("t.outer"))
+        qx, qy = F.col("q.qx"), F.col("q.qy")
+        measured = inside.select(
+            "request_id", "qx", "qy", "k", "r", F.col("t.inner").alias("tile_id"), "n_points",
+            _box_min_dist(qx, qy).alias("near"), _box_max_dist(qx, qy).alias("far"),
+        ).withColumn("held", F.sum("n_points").over(by_far))
+        enough = F.min(F.when(F.col("held") >= F.col("k"), F.col("far"))).over(by_request)
+        found = (
+            measured.withColumn("r", F.least("r", enough))  # least() passes over a null
+            .where(F.col("near") <= F.col("r"))
+            .select("request_id", "qx", "qy", "k", "r", "tile_id")
+        )
+    return found
+
+
 def batch_knn(
     points: DataFrame,
     requests: DataFrame,
@@ -99,51 +138,28 @@ def batch_knn(
 ) -> DataFrame:
     """``request_id, rank, point_id, dist``: the ``min(k, n)`` nearest points of every request.
 
-    1. Points go on density-following tiles sized to ``target_per_tile``; the
-       tile summary (count and tight bounds, one row per tile) is shipped to
-       every task as a literal.
-    2. Per request, tiles ordered by their farthest-corner distance are
-       accumulated until they hold ``k`` points; that distance ``r`` bounds
-       the k-th neighbour.  Every tile nearer than ``r`` is a candidate.
+    1. Points go on equal tiles, so many that evenly spread points would put
+       at most ``target_per_tile`` on each; crowded areas get a further step of 4 x 4.
+    2. Each request finds the tiles that can hold its neighbours, and a
+       distance ``r`` that bounds the farthest of them (:func:`_tiles_near`).
     3. Candidates join the points on ``(tile_id, salt)``, points farther than
        ``r`` are dropped, and the rest are ranked per request; a request with
        more candidates than ``rows_per_task`` is ranked in distance buckets
        spread over several tasks (:func:`rank_within`).
     """
     pts = points.select("point_id", "x", "y")
-    n = pts.count()
-    side = grid_side(n, target_per_tile)
-    grid = AdaptiveGrid.over(pts, side, side)
+    n, depth = pts.count(), 1
+    while 16 ** (depth - 1) * target_per_tile < n:
+        depth += 1
+    grid = EqualGrid.over(pts, 4**depth, 4**depth)
     tiled = tile_points(pts, grid)
-    # One row per non-empty tile, at most side * side: small enough to ship
-    # to every task as a literal and expand per request.
-    tiles = tile_summary(tiled).collect()
-    lit_tiles = F.array(*[
-        F.struct(
-            F.lit(int(t["tile_id"])).alias("tile_id"), F.lit(int(t["n_points"])).alias("n_points"),
-            F.lit(float(t["xmin"])).alias("xmin"), F.lit(float(t["ymin"])).alias("ymin"),
-            F.lit(float(t["xmax"])).alias("xmax"), F.lit(float(t["ymax"])).alias("ymax"),
-        )
-        for t in tiles
-    ]) if tiles else F.array().cast("array<struct<tile_id:long,n_points:long,xmin:double,ymin:double,xmax:double,ymax:double>>")
-    q = requests.select("request_id", "qx", "qy", "k", F.explode(lit_tiles).alias("t"))
-    qx, qy = F.col("qx"), F.col("qy")
-    per_tile = q.select(
-        "request_id", "qx", "qy", "k", "t.tile_id", "t.n_points",
-        _box_min_dist(qx, qy).alias("near"), _box_max_dist(qx, qy).alias("far"),
-    )
-    by_far = Window.partitionBy("request_id").orderBy("far", "tile_id").rowsBetween(Window.unboundedPreceding, 0)
-    acc = per_tile.withColumn("cum", F.sum("n_points").over(by_far))
-    first_enough = F.min(F.when(F.col("cum") >= F.col("k"), F.col("far")))
-    cands = acc.withColumn("r", first_enough.over(Window.partitionBy("request_id"))).where(
-        F.col("r").isNull() | (F.col("near") <= F.col("r"))
-    ).select("request_id", "qx", "qy", "k", "r", "tile_id")
+    cands = checkpoint(_tiles_near(checkpoint(tile_summary(tiled)), requests, grid, depth))
     d = distance(F.col("p.x"), F.col("p.y"), F.col("b.qx"), F.col("b.qy"))
     joined = salted_tile_join(tiled, cands, F.lit(True), points_per_task)
     near = joined.select(
         F.col("b.request_id").alias("request_id"), F.col("b.k").alias("k"), F.col("b.r").alias("r"),
         F.col("p.point_id").alias("point_id"), d.alias("dist"),
-    ).where(F.col("r").isNull() | (F.col("dist") <= F.col("r")))
+    ).where(F.col("dist") <= F.col("r"))
     ranked = rank_within(near, "request_id", ["dist", "point_id"], rows_per_task)
     return ranked.where(F.col("rank") <= F.col("k")).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "point_id", "dist"

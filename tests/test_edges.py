@@ -173,14 +173,14 @@ def test_knn_ties_and_short_sets(spark):
     assert knn(pts, 0.0, 0.0, 10).count() == 4
 
 
-@pytest.mark.parametrize("rows_per_task", [7, 1_000_000])
-def test_batch_knn_equals_brute_force(spark, rows_per_task):
+@pytest.mark.parametrize("rows_per_task, target_per_tile", [(7, 50), (1_000_000, 50), (1_000_000, 2)])
+def test_batch_knn_equals_brute_force(spark, rows_per_task, target_per_tile):
     pts, _ = _skewed(spark)
     reqs = spark.createDataFrame(
         [(1, 1.0, 1.0, 3), (2, 7.0, 0.1, 5), (3, 1.1, 0.9, 400), (4, -5.0, -5.0, 2000)],
         "request_id long, qx double, qy double, k long",
     )
-    got = batch_knn(pts, reqs, target_per_tile=50, points_per_task=40, rows_per_task=rows_per_task).collect()
+    got = batch_knn(pts, reqs, target_per_tile=target_per_tile, points_per_task=40, rows_per_task=rows_per_task).collect()
     local = pts.collect()
     want = []
     for rid, qx, qy, k in reqs.collect():
