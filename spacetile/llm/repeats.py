@@ -29,12 +29,16 @@ REACH = 2
 
 
 def unit_bounds(words: Words) -> np.ndarray:
-    """First word of each unit, and the number of words at the end. Units never cross a line or a text."""
+    """First word of each unit, and the number of words at the end. Units never cross a line or a text.
+
+    A text has the same units whatever other texts the block holds: their words count as the greatest hash.
+    """
     n = len(words.hashes)
     if not n:
         return np.zeros(1, np.int64)
-    around = np.pad(words.hashes, REACH, constant_values=np.iinfo(np.uint64).max)
-    least = np.min([around[k : k + n] for k in range(2 * REACH + 1) if k != REACH], 0)
+    most, owner = np.iinfo(np.uint64).max, words.owners()
+    around, owners = np.pad(words.hashes, REACH, constant_values=most), np.pad(owner, REACH, constant_values=-1)
+    least = np.min([np.where(owners[k : k + n] == owner, around[k : k + n], most) for k in range(2 * REACH + 1) if k != REACH], 0)
     lines = np.cumsum(words.data == 10)[words.starts]
     first = words.hashes < least
     first[1:] |= lines[1:] != lines[:-1]
