@@ -1,11 +1,11 @@
-"""Removal of repeated passages by hashing lines and the pieces of long lines.
+"""Removal of repeated passages by hashing runs of words.
 
-Lines are the units that are compared; a line is cut further at words that its
-own content chooses, so that a passage copied into the middle of another line
-falls into the same pieces there. Units are normalised (letter case and white
+Passages of a fixed number of words are compared. They begin at words that the
+text's own content chooses, so that a passage copied into the middle of another
+text is cut into the same ones there. They are normalised (letter case and white
 space do not count) and hashed, and equal hashes are grouped over all documents.
-The first occurrence stays. Later ones go where they add up to a passage; common
-phrases, headings and short notices that stand alone are no copies.
+The first occurrence stays and later ones go; common phrases, headings and short
+notices that stand alone are shorter than a passage.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 from spacetile.llm.words import Words, blocks, sequence_hashes, split_words
 from spacetile.sources.storage import read_table
 
-#: Words of repeated units in a row that make a passage. The ends of a copied passage fall into units
-#: shared with the text around it, so this is less than the shortest passage that is surely found, 50 words.
+#: Words in a row that make a passage. Fewer than the shortest copy to be found, 50 words, because
+#: compared passages begin at some words only.
 PASSAGE_WORDS = 25
 #: A line is cut before a word whose hash is the least among so many words to either side.
 REACH = 2
@@ -46,66 +46,74 @@ def unit_bounds(words: Words) -> np.ndarray:
     return np.r_[np.flatnonzero(first), n]
 
 
-def _units(rows: DataFrame) -> DataFrame:
-    """``digest, doc_id, unit`` of every unit, numbered within its document."""
+def passage_starts(words: Words, size: int) -> np.ndarray:
+    """First words of the passages of ``size`` words that are compared: those that begin with a unit or end with their text."""
+    starts = np.unique(np.r_[unit_bounds(words)[:-1], words.rows[1:] - size])
+    owner = words.owners()
+    starts = starts[(starts >= 0) & (starts + size <= len(owner))]
+    return starts[owner[starts] == owner[starts + size - 1]]
+
+
+def _passages(rows: DataFrame, size: int) -> DataFrame:
+    """``digest, doc_id, at`` of every compared passage; ``at`` is its first word's place in the document."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for first, data, offsets in blocks(batch["text"]):
                 words = split_words(data, offsets)
-                bounds = unit_bounds(words)
-                row = np.searchsorted(words.rows, bounds[:-1], "right") - 1
-                unit = np.arange(len(row)) - np.searchsorted(row, row)
-                digest = sequence_hashes(words, bounds[:-1], bounds[1:])
-                yield pa.record_batch({"digest": pa.array(digest.view(np.int64)), "doc_id": pa.array(ids[first + row]), "unit": pa.array(unit, pa.int32())})
+                starts = passage_starts(words, size)
+                row = words.owners()[starts]
+                digest = sequence_hashes(words, starts, starts + size)
+                yield pa.record_batch({"digest": pa.array(digest.view(np.int64)), "doc_id": pa.array(ids[first + row]), "at": pa.array(starts - words.rows[row], pa.int32())})
 
-    return rows.mapInArrow(hashed, "digest long, doc_id long, unit int")
+    return rows.mapInArrow(hashed, "digest long, doc_id long, at int")
 
 
 def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS, removed: str = "removed") -> DataFrame:
     """``docs`` (``doc_id, text`` and any other columns) without the passages that an earlier document has.
 
-    Documents rank by ``doc_id``, and units of one document by their place. The column named by ``removed`` is
+    Documents rank by ``doc_id``, and passages of one document by their place. Every word that goes belongs to
+    ``passage_words`` words in a row that stand together at one earlier place, which they do not overlap. The column named by ``removed`` is
     added, or replaced: (start, end) of each removed passage in the original text, in code points. Rows without
     an id or without text stay as they are; rows with equal ids count as one document.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    units = _units(rows.where("doc_id IS NOT NULL"))  # hashed twice, which costs less than keeping them
-    place = F.struct("doc_id", "unit")
-    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
-    repeated = units.join(first, "digest").where(place != F.col("first")).groupBy("doc_id").agg(F.collect_set("unit").alias("units"))
+    passages = _passages(rows.where("doc_id IS NOT NULL"), passage_words)  # hashed twice, which costs less than keeping them
+    first = passages.groupBy("digest").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+    later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("at") >= F.col("first.at") + passage_words)
+    repeated = passages.join(first, "digest").where(later).groupBy("doc_id").agg(F.collect_set("at").alias("places"))
 
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
     others = [c for c in docs.columns if c not in ("text", removed)]
     whole = docs.select(F.struct(*others).alias("doc"), F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    marked = whole.join(repeated.withColumnRenamed("doc_id", "id"), "id", "left").select("doc", "text", "units")
+    marked = whole.join(repeated.withColumnRenamed("doc_id", "id"), "id", "left").select("doc", "text", "places")
     schema = T.StructType([marked.schema["doc"], T.StructField("text", T.StringType()), T.StructField("removed", span)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
             texts, removed = batch["text"].to_pylist(), [[] for _ in range(len(batch))]
-            for i in np.flatnonzero(batch["units"].is_valid().to_numpy(zero_copy_only=False)):
-                texts[i], removed[i] = _without(texts[i], np.array(batch["units"][int(i)].as_py()), passage_words)
+            for i in np.flatnonzero(batch["places"].is_valid().to_numpy(zero_copy_only=False)):
+                texts[i], removed[i] = _without(texts[i], np.array(batch["places"][int(i)].as_py()), passage_words)
             yield pa.record_batch({"doc": batch["doc"], "text": pa.array(texts, pa.string()), "removed": pa.array(removed, kind)})
 
     done = marked.mapInArrow(cut, schema)
     return done.select(*(F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != removed), F.col("removed").alias(removed))
 
 
-def _without(text: str, units: np.ndarray, passage_words: int) -> tuple[str, list[dict[str, int]]]:
-    """The text without runs of these units that have enough words, and where those were."""
+def _without(text: str, places: np.ndarray, passage_words: int) -> tuple[str, list[dict[str, int]]]:
+    """The text without the passages that begin at these words, and where those were."""
     data = np.frombuffer(text.encode(), np.uint8)
     words = split_words(data, np.array([0, len(data)]))
-    bounds = unit_bounds(words)
-    gone = np.zeros(len(bounds) + 1, np.int8)
-    gone[units + 1] = 1
-    edges = np.flatnonzero(np.diff(gone))
-    starts, ends = bounds[edges[::2]], bounds[edges[1::2]]
-    long = ends - starts >= passage_words
+    places = places[places + passage_words <= len(words.hashes)]  # of another text with this id
+    change = np.zeros(len(words.hashes) + 1, np.int64)
+    change[places] += 1
+    change[places + passage_words] -= 1
+    gone = np.cumsum(change) > 0
+    edges = np.flatnonzero(np.diff(np.r_[False, gone].view(np.int8)))
     place = np.cumsum((data & 0xC0) != 0x80)  # code points up to each byte
-    spans = [{"start": int(place[words.starts[a]]) - 1, "end": int(place[words.ends[b - 1] - 1])} for a, b in zip(starts[long], ends[long])]
+    spans = [{"start": int(place[words.starts[a]]) - 1, "end": int(place[words.ends[b - 1] - 1])} for a, b in zip(edges[::2], edges[1::2])]
     kept = [text[a:b] for a, b in zip([0, *(s["end"] for s in spans)], [*(s["start"] for s in spans), len(text)])]
     return "".join(kept), spans
 
