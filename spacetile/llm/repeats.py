@@ -24,34 +24,32 @@ from spacetile.sources.storage import read_table
 #: Words in a row that make a passage. Fewer than the shortest copy to be found, 50 words, because
 #: compared passages begin at some words only.
 PASSAGE_WORDS = 25
-#: A line is cut before a word whose hash is the least among so many words to either side.
-REACH = 2
+#: Among so many passages that begin at neighbouring words, one at least is compared: a copy of
+#: PASSAGE_WORDS + CHOICE - 1 words is surely found.
+CHOICE = 9
 
 
-def unit_bounds(words: Words) -> np.ndarray:
-    """First word of each unit, and the number of words at the end. Units never cross a line or a text.
+def passage_starts(words: Words, size: int) -> np.ndarray:
+    """First words of the passages of ``size`` words that are compared.
 
-    A text has the same units whatever other texts the block holds: their words count as the greatest hash.
+    Of each CHOICE neighbouring ones in a text that with the least hash, the last if several have it, so that
+    line ends do not matter. Besides, those that begin or end with a line, so that copied lines go entirely.
     """
-    n = len(words.hashes)
-    if not n:
-        return np.zeros(1, np.int64)
-    most, owner = np.iinfo(np.uint64).max, words.owners()
-    around, owners = np.pad(words.hashes, REACH, constant_values=most), np.pad(owner, REACH, constant_values=-1)
-    least = np.min([np.where(owners[k : k + n] == owner, around[k : k + n], most) for k in range(2 * REACH + 1) if k != REACH], 0)
+    n, owner = len(words.hashes), words.owners()
+    starts = np.arange(max(0, n - size + 1))
+    whole = owner[starts] == owner[starts + size - 1]
+    chosen = np.zeros(len(starts), bool)
+    if len(starts) >= CHOICE:
+        digest = sequence_hashes(words, starts, starts + size)
+        last = len(starts) - CHOICE + 1
+        least, at = digest[:last].copy(), starts[:last].copy()
+        for k in range(1, CHOICE):
+            lower = digest[k : k + last] <= least
+            least[lower], at[lower] = digest[k : k + last][lower], starts[k : k + last][lower]
+        chosen[at[owner[:last] == owner[size + CHOICE - 2 :]]] = True
     lines = np.cumsum(words.data == 10)[words.starts]
-    first = words.hashes < least
-    first[1:] |= lines[1:] != lines[:-1]
-    first[words.rows[:-1][np.diff(words.rows) > 0]] = True
-    return np.r_[np.flatnonzero(first), n]
-
-
-def passage_starts(words: Words, size: int) -> np.ndarray:
-    """First words of the passages of ``size`` words that are compared: those that begin with a unit or end with their text."""
-    starts = np.unique(np.r_[unit_bounds(words)[:-1], words.rows[1:] - size])
-    owner = words.owners()
-    starts = starts[(starts >= 0) & (starts + size <= len(owner))]
-    return starts[owner[starts] == owner[starts + size - 1]]
+    edge = np.r_[True, (lines[1:] != lines[:-1]) | (owner[1:] != owner[:-1]), True]
+    return np.flatnonzero(whole & (chosen | edge[starts] | edge[starts + size]))
 
 
 def _passages(rows: DataFrame, size: int) -> DataFrame:
