@@ -41,8 +41,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, near_copies(docs).where("doc_id != component_id"))
+    """Keep the document with the smallest id of each group of near copies, and one of its rows if they repeat."""
+    kept = _without(docs, near_copies(docs).where("doc_id != component_id"))
+    if docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept  # the usual case, in which no text need be compared
+    row = _free_name(docs, "row")
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())  # rows without an id all stay
+    return kept.withColumn(row, own).dropDuplicates(["doc_id", "text", row]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

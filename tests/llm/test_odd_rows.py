@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from spacetile.llm import bpe, divergence, markov, near_copies, packing, quality, repeats, secret_scan, toxicity
 
+from .conftest import prose, table
+
 RANKS = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
 
@@ -42,3 +44,9 @@ def test_stages_keep_the_columns_of_documents(spark, odd_documents, no_documents
             kept = stage(spark, docs, "")
             assert kept.dtypes == docs.dtypes, name
             assert kept.count() <= docs.count()
+
+
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, prose(80, 1)), (1, prose(80, 1)), (1, prose(80, 2)), (2, prose(80, 1)), (None, prose(80, 3)), (None, prose(80, 3))]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, table(spark, rows), "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted((str(i), t) for i, t in [*rows[:1], rows[2], *rows[4:]])
