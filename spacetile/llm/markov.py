@@ -27,13 +27,14 @@ from spacetile.sources.storage import new_work_dir, read_table
 STATES = 8
 #: Words with a probability of their own, at the most.
 OWN_WORDS = 65_536
-#: Documents on which the states first part, before the passes over all documents.
-FIRST_DOCUMENTS = 2_000
-FIRST_PASSES, PASSES = 12, 2
+#: Training ends with the pass that raises the log-likelihood by no more than this for each word.
+SETTLED = 1e-3
 #: Counts that each state gets on top, spread like all words, so that no state rules a word out.
 SHARED_COUNTS = 500
 #: Words after which training takes up a long text anew. Scoring never does.
 SECTION = 512
+#: Sections that training handles at once.
+SECTIONS = 4_096
 #: The token that ends every text, as a word's hash.
 END = np.uint64(1)
 BLOCK = 8 << 20
@@ -74,6 +75,7 @@ class Model(NamedTuple):
     first: np.ndarray  # of each state
     follow: np.ndarray  # from state, to state
     emit: np.ndarray  # word number, state
+    fit: np.ndarray = np.zeros(())  # with expected counts: log-likelihood of the texts under the model that gave them
 
 
 def new_model(counts: np.ndarray, seed: int = 1) -> Model:
@@ -130,7 +132,7 @@ def expected_counts(model: Model, numbers: np.ndarray, rows: np.ndarray) -> Mode
         back = np.concatenate([back, np.ones((b - a - len(back), STATES), np.float32)])
         ahead[a:b] *= back
     emit = np.column_stack([np.bincount(numbers, ahead[:, k], len(model.emit)) for k in range(STATES)])
-    return Model(ahead[: bounds[1] if len(bounds) > 1 else 0].sum(0, dtype=float), moved * model.follow, emit)
+    return Model(ahead[: bounds[1] if len(bounds) > 1 else 0].sum(0, dtype=float), moved * model.follow, emit, np.log(scale).sum(dtype=float))
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -168,17 +170,17 @@ _COUNTS = "key int, " + ", ".join(f"{c} float" for c in _COLUMNS)
 
 
 def _as_rows(counts: Model) -> pa.RecordBatch:
-    """Counts as rows: words under their number, then the states' followers and beginnings under negative keys."""
+    """Counts as rows: words under their number, then the states' followers and beginnings and the fit under negative keys."""
     seen = np.flatnonzero(counts.emit.any(1))
-    key = np.concatenate([seen, -1 - np.arange(STATES + 1)])
-    values = np.concatenate([counts.emit[seen], counts.follow, counts.first[None]]).astype(np.float32)
+    key = np.concatenate([seen, -1 - np.arange(STATES + 2)])
+    values = np.concatenate([counts.emit[seen], counts.follow, counts.first[None], np.full((1, STATES), counts.fit)]).astype(np.float32)
     return pa.record_batch([pa.array(key, pa.int32()), *map(pa.array, values.T.copy())], ["key", *_COLUMNS])
 
 
 def _from_rows(rows: pa.Table, words: int) -> Model:
-    values = np.zeros((words + STATES + 1, STATES))
+    values = np.zeros((words + STATES + 2, STATES))
     values[rows["key"].to_numpy()] = np.column_stack([rows[c].to_numpy() for c in _COLUMNS])  # negative keys count from the end
-    return Model(values[-1 - STATES], values[-1 : -1 - STATES : -1], values[:words])
+    return Model(values[-1 - STATES], values[-1 : -1 - STATES : -1], values[:words], values[-2 - STATES, 0])
 
 
 def _next_model(counts: Model) -> Model:
@@ -189,35 +191,44 @@ def _next_model(counts: Model) -> Model:
     return Model(first / first.sum(), follow / follow.sum(1, keepdims=True), (emit / emit.sum(0)).astype(np.float32))
 
 
-def _part_states(some: DataFrame, lexicon: Lexicon, model: Model) -> Model:
-    """The first passes, over a few documents that one task reads at once."""
+def number_words(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``numbers`` of the words of each section of all texts, written once for all passes."""
 
-    def passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(lexicon.number(hashes), _sections(rows)) for batch in batches for _, hashes, rows in _texts(batch)]
-        counts, now = None, model
-        for _ in range(FIRST_PASSES if parts else 0):
-            counts = Model(*(sum(x) for x in zip(*(expected_counts(now, *part) for part in parts))))
-            now = _next_model(counts)
-        if counts:
-            yield _as_rows(counts)
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, hashes, rows in _texts(batch):
+                yield pa.record_batch({"numbers": pa.ListArray.from_arrays(pa.array(_sections(rows), pa.int32()), pa.array(lexicon.number(hashes), pa.int32()))})
 
-    counted = some.select("text").coalesce(1).mapInArrow(passes, _COUNTS).toArrow()
-    return _next_model(_from_rows(counted, len(model.emit))) if len(counted) else model
+    path = new_work_dir(docs.sparkSession, "word-numbers")
+    docs.select("text").mapInArrow(number, "numbers array<int>").write.parquet(path)
+    return docs.sparkSession.read.schema("numbers array<int>").parquet(path)
 
 
-def _train(docs: DataFrame, lexicon: Lexicon, model: Model) -> Model:
-    """One Baum-Welch pass over all documents. A row for each word with a number comes back to the driver."""
+def count_states(sections: DataFrame, model: Model) -> Model:
+    """Expected counts over all sections. A row for each word with a number comes back to the driver."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = [np.zeros(x.shape) for x in model]
+        total = [np.zeros(np.shape(x)) for x in model]
         for batch in batches:
-            for _, hashes, rows in _texts(batch):
-                for sums, new in zip(total, expected_counts(model, lexicon.number(hashes), _sections(rows))):
-                    sums += new
+            for first in range(0, len(batch), SECTIONS):
+                part = batch["numbers"][first : first + SECTIONS]
+                rows = np.r_[0, np.cumsum(part.value_lengths().to_numpy())]
+                total = [sums + new for sums, new in zip(total, expected_counts(model, part.flatten().to_numpy(), rows))]
         yield _as_rows(Model(*total))
 
-    counted = docs.select("text").mapInArrow(expect, _COUNTS)
-    return _next_model(_from_rows(counted.groupBy("key").agg(*(F.sum(c).alias(c) for c in _COLUMNS)).toArrow(), len(model.emit)))
+    counted = sections.mapInArrow(expect, _COUNTS)
+    return _from_rows(counted.groupBy("key").agg(*(F.sum(c).alias(c) for c in _COLUMNS)).toArrow(), len(model.emit))
+
+
+def train_model(sections: DataFrame, model: Model, tokens: int) -> Model:
+    """Baum-Welch passes over all sections, of so many words and ends, until the likelihood settles."""
+    last = -np.inf
+    while True:
+        counts = count_states(sections, model)
+        model = _next_model(counts)
+        if not counts.fit - last > SETTLED * tokens:
+            return model
+        last = counts.fit
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
@@ -246,10 +257,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     own[1] = totals[0] - own.sum()
     others, kinds = int(own[1]), int(totals[1] - (own[2:] > 0).sum() - (own[0] > 0))
 
-    model = new_model(own)
-    model = _part_states(training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST_DOCUMENTS), lexicon, model)
-    for _ in range(PASSES):
-        model = _train(training, lexicon, model)
+    model = train_model(number_words(training, lexicon), new_model(own), totals[0])
     return _scored(rows, counts, lexicon, model, own, totals[0], totals[1], others, kinds)
 
 
