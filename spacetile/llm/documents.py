@@ -1,7 +1,9 @@
-"""Reading documents, and bounded samples of labelled ones for fitting classifiers."""
+"""Reading documents, bounded samples of labelled ones for fitting classifiers, and texts to compare all documents with."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +28,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, train: Colum
         .limit(most)
     )
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def in_blocks(items: DataFrame, most: int = 1 << 22) -> Iterator[list[tuple[str, str]]]:
+    """(id, text) of a set of texts that every document is compared with, in blocks of about ``most`` characters.
+
+    A block is small enough for each task to hold it, so a larger set takes more passes and no more memory.
+    Rows without an id or a text are left out; without any, there is one empty block.
+    """
+    block, size, given = [], 0, False
+    rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("item_id IS NOT NULL AND text IS NOT NULL")
+    for item_id, text in rows.toLocalIterator():
+        block.append((item_id, text))
+        size += len(text)
+        if size >= most:
+            yield block
+            block, size, given = [], 0, True
+    if block or not given:
+        yield block

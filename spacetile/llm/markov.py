@@ -34,10 +34,11 @@ SHARED_COUNTS = 500
 #: Words after which training takes up a long text anew. Scoring never does.
 SECTION = 512
 #: Sections that training handles at once.
-SECTIONS = 4_096
+SECTIONS = 2_048
 #: The token that ends every text, as a word's hash.
 END = np.uint64(1)
-BLOCK = 8 << 20
+#: Words that scoring handles at once; the recursion takes a step for each word of the longest text among them.
+GROUP = 1 << 20
 _SLOT_BITS = 20
 
 
@@ -137,13 +138,17 @@ def expected_counts(model: Model, numbers: np.ndarray, rows: np.ndarray) -> Mode
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, hashes, rows) of the words of a part of the batch, with the end of each text."""
-    for first, data, offsets in blocks(batch["text"], BLOCK):
+    start, held, sizes = 0, [], []
+    for first, data, offsets in blocks(batch["text"]):
         words = split_words(data, offsets)
         n = len(offsets) - 1
-        rows = words.rows + np.arange(n + 1)
         hashes = np.full(len(words.hashes) + n, END)
         hashes[np.arange(len(words.hashes)) + words.owners()] = words.hashes
-        yield first, hashes, rows
+        held.append(hashes)
+        sizes.append(np.diff(words.rows) + 1)
+        if sum(map(len, held)) >= GROUP or first + n == len(batch):
+            yield start, np.concatenate(held), np.r_[0, np.cumsum(np.concatenate(sizes))]
+            start, held, sizes = first + n, [], []
 
 
 def count_words(docs: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Words of many texts at once, as numpy arrays over Arrow's own buffers.
 
 A word is a run of characters other than the ASCII white space characters
-(space and code points 9 to 13). Words are told apart by a 64-bit hash of their
-bytes, so counting, comparing and joining them needs no strings. The hash is
-the same on every machine and in every run.
+(space and code points 9 to 13), or other than all ASCII characters but letters
+and digits. Words are told apart by a 64-bit hash of their bytes, so counting,
+comparing and joining them needs no strings. The hash is the same on every
+machine and in every run.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ import pyarrow as pa
 #: Bytes of text handled at once; a longer single text is handled on its own.
 BLOCK_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes between words: ASCII white space, or every ASCII character that is no letter or digit.
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+MARKS = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 _VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_VALUES = _VALUES.copy()
 _LOWER_VALUES[65:91] = _VALUES[97:123]
@@ -79,10 +82,10 @@ def blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, np.n
         first = last
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
-    """The words of joined texts; with ``lower``, A to Z hash as a to z."""
+def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True, between: np.ndarray = SPACE) -> Words:
+    """The words of joined texts, parted by the bytes ``between``; with ``lower``, A to Z hash as a to z."""
     n = len(data)
-    word = ~_SPACE[data]
+    word = ~between[data]
     new_row = np.zeros(n + 1, bool)
     new_row[offsets] = True
     before = np.zeros(n, bool)
