@@ -16,18 +16,25 @@ than about the target amount of any tile's work however skewed the data is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spacetile.functions.geometry import covers
-from spacetile.operators.tiling import AdaptiveGrid, EqualGrid, Grid, grid_side, tile_points
+from spacetile.operators.tiling import AdaptiveGrid, EqualGrid, Grid, tile_points
 
 # Points of one tile handled by one task before the tile is split.
 DEFAULT_POINTS_PER_TASK = 250_000
 # Comparisons of points with boxes in one tile before it is split.
 COMPARISONS_PER_TASK = 500_000
-# Points that an average tile of a join holds, and tiles along an axis at the least.
-POINTS_PER_TILE, LEAST_SIDE = 500, 8
+# Comparisons that are worth a task of their own, and those of one task where there is plenty of work.
+COMPARISONS_PER_SMALL_TASK, COMPARISONS_PER_LARGE_TASK = 1_000_000, 50_000_000
+# What moving a box to a tile costs, in comparisons of a point with a box.
+BOX_COST = 8
+# Tiles along an axis at the most: of an equal grid, and of an adaptive one, whose cuts are part of the query.
+MOST_EQUAL, MOST_ADAPTIVE = 1 << 14, 8
 # Largest box set joined by broadcast in the nested-loop baseline.
 MAX_BROADCAST_BOXES = 2_000_000
 
@@ -48,7 +55,17 @@ def tile_salts(
         # More buckets than points would be empty.
         compared = F.least("n_points", F.col("n_points") * F.col("n_probes") / F.lit(COMPARISONS_PER_TASK))
         work = F.greatest(work, compared)
-    return stats.select("tile_id", "n_points", F.greatest(F.lit(1), F.ceil(work)).cast("int").alias("salts"))
+    compared = F.col("n_points") * F.col("n_probes") if probes_tiled is not None else F.lit(0)
+    return stats.select(
+        "tile_id", "n_points", F.greatest(F.lit(1), F.ceil(work)).cast("int").alias("salts"), compared.alias("comparisons")
+    )
+
+
+def task_count(spark: SparkSession, comparisons: int) -> int:
+    """Tasks for so many comparisons: small ones until the session's partitions are used up, then larger ones."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    small = math.ceil(comparisons / COMPARISONS_PER_SMALL_TASK)
+    return max(1, min(small, max(usual, math.ceil(comparisons / COMPARISONS_PER_LARGE_TASK))))
 
 
 def salted_tile_join(
@@ -60,16 +77,19 @@ def salted_tile_join(
     """Join points with probe rows (boxes, windows) on ``(tile_id, salt)`` plus ``condition``.
 
     ``points_tiled`` has ``point_id, x, y, tile_id``; ``probes_tiled`` has a
-    ``tile_id`` per row.  The salt table is collected (one row per non-empty
-    tile, bounded by the grid) and broadcast to both sides.
+    ``tile_id`` per row.  Counts per tile give the salts, which are collected for
+    the tiles that need some and broadcast to both sides, and the number of
+    tasks: the rows may be few and the comparisons many, so their size alone
+    would put them all in one task.
     """
+    spark = points_tiled.sparkSession
     stats = tile_salts(points_tiled, points_per_task, probes_tiled)
-    rows = stats.where(F.col("salts") > 1).select("tile_id", "salts").collect()
+    busy = F.collect_list(F.when(F.col("salts") > 1, F.struct("tile_id", "salts")))
+    comparisons, rows = stats.agg(F.coalesce(F.sum("comparisons"), F.lit(0)), busy).first()
     if not rows:
         pts = points_tiled.withColumn("salt", F.lit(0))
         probes = probes_tiled.withColumn("salt", F.lit(0))
     else:
-        spark = points_tiled.sparkSession
         hot = spark.createDataFrame([(int(r[0]), int(r[1])) for r in rows], "tile_id long, salts int")
         hot = F.broadcast(hot)
         pts = points_tiled.join(hot, "tile_id", "left").withColumn(
@@ -81,6 +101,8 @@ def salted_tile_join(
         probes = probes_tiled.join(hot, "tile_id", "left").withColumn(
             "salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1))
         ).drop("salts")
+    tasks = task_count(spark, comparisons)
+    pts, probes = (side.repartition(tasks, "tile_id", "salt") for side in (pts, probes))
     p = pts.alias("p")
     b = probes.alias("b")
     on = (F.col("p.tile_id") == F.col("b.tile_id")) & (F.col("p.salt") == F.col("b.salt")) & condition
@@ -115,22 +137,40 @@ def spatial_join(
     over the points' extent), ``adaptive`` (density-following tiles) and
     ``cartesian`` (every point against every box, the reference answer).
     ``nx`` and ``ny`` are the numbers of tiles along the axes, by default as
-    many as the number of points asks for.
+    many as make the join cheapest.
     """
     if strategy == "cartesian":
         return cartesian_join(points, boxes, strict)
-    if nx is None or ny is None:
-        side = max(LEAST_SIDE, grid_side(points.count(), POINTS_PER_TILE))
-        nx, ny = nx or side, ny or side
-    if strategy == "grid":
-        grid: Grid = EqualGrid.over(points, nx, ny)
-    elif strategy == "adaptive":
-        grid = AdaptiveGrid.over(points, nx, ny)
-    else:
+    if strategy not in ("grid", "adaptive"):
         raise ValueError(f"unknown join strategy {strategy!r}")
+    if nx and ny and strategy == "adaptive":
+        return join_on_grid(points, boxes, AdaptiveGrid.over(points, nx, ny), strict)
+    grid: Grid = fitting_grid(points, boxes, MOST_EQUAL if strategy == "grid" else MOST_ADAPTIVE)
+    if nx or ny:
+        grid = replace(grid, nx=nx or grid.nx, ny=ny or grid.ny)
+    if strategy == "adaptive":
+        grid = AdaptiveGrid.over(points, grid.nx, grid.ny)
     return join_on_grid(points, boxes, grid, strict)
 
 
+def fitting_grid(points: DataFrame, boxes: DataFrame, most: int = MOST_EQUAL) -> EqualGrid:
+    """Equal tiles over the points' extent, as many as make their join with the boxes cheapest.
+
+    Smaller tiles spare comparisons but each box lies on more of them.  The number and extent of the points and
+    the summed widths, heights and sizes of the boxes tell both costs for any number of tiles.
+    """
+    n, x0, x1, y0, y1 = points.agg(F.count(F.lit(1)), F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
+    if not n:
+        return EqualGrid(0.0, 0.0, 0.0, 0.0, 1, 1)
+    share = lambda c, lo, hi: (F.least(f"{c}max", F.lit(hi)) - F.greatest(f"{c}min", F.lit(lo))) / F.lit(hi - lo or 1.0)
+    met = boxes.select(share("x", x0, x1).alias("w"), share("y", y0, y1).alias("h")).where("w >= 0 AND h >= 0")
+    number, width, height, size = (v or 0 for v in met.agg(F.count(F.lit(1)), F.sum("w"), F.sum("h"), F.sum(F.col("w") * F.col("h"))).first())
+    placed = lambda side: number + side * (width + height) + side * side * size
+    sides = [1 << k for k in range(most.bit_length())]
+    side = min(sides, key=lambda side: placed(side) * (BOX_COST + n / side**2))
+    return EqualGrid(float(x0), float(x1), float(y0), float(y1), side, side)
+
+
 def cartesian_join(points: DataFrame, boxes: DataFrame, strict: bool = False) -> DataFrame:
     """Nested-loop baseline: test every point against every box.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spacetile.functions.geometry import Envelope, covers, distance
-from spacetile.operators.join import DEFAULT_POINTS_PER_TASK, salted_tile_join
+from spacetile.operators.join import DEFAULT_POINTS_PER_TASK, fitting_grid, salted_tile_join
 from spacetile.operators.ranking import DEFAULT_ROWS_PER_TASK, rank_within
 from spacetile.operators.tiling import EqualGrid, tile_points
 from spacetile.sources.storage import checkpoint
@@ -60,7 +60,7 @@ def batch_range_pairs(
     """
     pts = points.select("point_id", "x", "y")
     if grid is None:
-        grid = EqualGrid.over(pts)
+        grid = fitting_grid(pts, windows)
     tiled = tile_points(pts, grid)
     probes = grid.tile_boxes(windows.select("request_id", "xmin", "ymin", "xmax", "ymax"))
     cond = covers("p.x", "p.y", "b.xmin", "b.ymin", "b.xmax", "b.ymax")
@@ -91,7 +91,7 @@ def _box_max_dist(qx, qy):
     return F.sqrt(dx * dx + dy * dy)
 
 
-def _tiles_near(tiles: DataFrame, requests: DataFrame, grid: EqualGrid, depth: int) -> DataFrame:
+def tiles_near(tiles: DataFrame, requests: DataFrame, grid: EqualGrid, depth: int) -> DataFrame:
     """``request_id, qx, qy, k, r, tile_id``: the tiles that can hold one of a request's k nearest points.
 
     The search starts from one block that holds everything and looks into
@@ -141,7 +141,7 @@ def batch_knn(
     1. Points go on equal tiles, so many that evenly spread points would put
        at most ``target_per_tile`` on each; crowded areas get a further step of 4 x 4.
     2. Each request finds the tiles that can hold its neighbours, and a
-       distance ``r`` that bounds the farthest of them (:func:`_tiles_near`).
+       distance ``r`` that bounds the farthest of them (:func:`tiles_near`).
     3. Candidates join the points on ``(tile_id, salt)``, points farther than
        ``r`` are dropped, and the rest are ranked per request; a request with
        more candidates than ``rows_per_task`` is ranked in distance buckets
@@ -153,7 +153,7 @@ def batch_knn(
         depth += 1
     grid = EqualGrid.over(pts, 4**depth, 4**depth)
     tiled = tile_points(pts, grid)
-    cands = checkpoint(_tiles_near(checkpoint(tile_summary(tiled)), requests, grid, depth))
+    cands = checkpoint(tiles_near(checkpoint(tile_summary(tiled)), requests, grid, depth))
     d = distance(F.col("p.x"), F.col("p.y"), F.col("b.qx"), F.col("b.qy"))
     joined = salted_tile_join(tiled, cands, F.lit(True), points_per_task)
     near = joined.select(

@@ -15,7 +15,6 @@ brought to the driver; tiling the rows is a projection on the executors.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -167,11 +166,6 @@ class AdaptiveGrid:
 Grid = EqualGrid | AdaptiveGrid
 
 
-def grid_side(n_points: int, target_per_tile: int, max_side: int = 64) -> int:
-    """Tiles per axis so that tiles hold about ``target_per_tile`` points."""
-    return max(1, min(max_side, math.ceil(math.sqrt(max(1, n_points) / max(1, target_per_tile)))))
-
-
 def tile_points(points: DataFrame, grid: Grid) -> DataFrame:
     """Add ``tile_id`` to every point."""
     return points.withColumn("tile_id", grid.tile("x", "y"))

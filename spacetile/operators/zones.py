@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spacetile.functions.geometry import covers
+from spacetile.functions.geometry import covers, finite_point
 from spacetile.operators.tiling import EqualGrid
 
 # Zones times the tiles they lie on, up to which the zone side is broadcast.
@@ -22,11 +22,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def zone_boxes(zones: DataFrame) -> DataFrame:
-    """Zones with all four bounds as boxes: ``zone_id, xmin, ymin, xmax, ymax`` (lon is x)."""
-    ok = (
-        F.col("min_lon").isNotNull() & F.col("min_lat").isNotNull()
-        & F.col("max_lon").isNotNull() & F.col("max_lat").isNotNull()
-    )
+    """Zones with four finite bounds as boxes: ``zone_id, xmin, ymin, xmax, ymax`` (lon is x)."""
+    ok = finite_point("min_lon", "min_lat") & finite_point("max_lon", "max_lat")
     return zones.where(ok).select(
         "zone_id",
         F.least("min_lon", "max_lon").alias("xmin"), F.least("min_lat", "max_lat").alias("ymin"),

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from spacetile.functions.cells import CubeSpec, cell_corner, day_slot
 from spacetile.operators import cube as C
+from spacetile.operators.zone_cube import area_hotspots, place_trends, touching_boxes
+from spacetile.operators.zones import zone_boxes
 from spacetile.sources.lines import load_lines
 from spacetile.sources.sinks import read_hotspots, write_hotspots
 from spacetile.sources.storage import new_work_dir, read_table
-from spacetile.sources.trips import parse_trip_lines, valid_trip_records
+from spacetile.sources.trips import first_arrivals, parse_trip_lines, valid_trip_records
 
 DEFAULT = CubeSpec()
 FINE = CubeSpec(step=0.005)
@@ -93,8 +95,8 @@ def cube_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighbor_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of cells ``w`` in the 3 x 3 x 3 neighbourhood of every occupied cell."""
-    return trip_cube(_trips(spark, data_dir)).select(*C.CELL, C.neighbor_count(DEFAULT).alias("w"))
+    """Number of cells ``w`` in the 3 x 3 x 3 neighbourhood of every cell that a trip occupies by its first copy."""
+    return trip_cube(first_arrivals(_trips(spark, data_dir))).select(*C.CELL, C.neighbor_count(DEFAULT).alias("w"))
 
 
 def neighbor_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +150,20 @@ def dropoff_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_hotspots(scored_trip_cells(spark, data_dir, DEFAULT, DROPOFF), DEFAULT)
 
 
+def hotspot_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every place, the days on which it is a hot spot and whether its daily pickups rise or fall."""
+    scored = C.getis_ord(trip_cube(first_arrivals(_trips(spark, data_dir))), DEFAULT)
+    return place_trends(scored, DEFAULT.days)
+
+
+def hotspot_cube_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gi* score of every pickup zone and day, the zones that touch a zone being its neighbours."""
+    trips = first_arrivals(_trips(spark, data_dir)).select(F.col("pickup_zone_id").alias("zone_id"), day_slot("pickup_ts", DEFAULT).alias("day_idx"))
+    counts = trips.groupBy("zone_id", "day_idx").agg(F.count(F.lit(1)).alias("n"))
+    zones = zone_boxes(read_table(spark, data_dir, "taxi_zones"))
+    return area_hotspots(counts, touching_boxes(zones, "zone_id"), "zone_id", DEFAULT.days)
+
+
 # --- end-to-end jobs -------------------------------------------------------------
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from spacetile.operators import join as J
 from spacetile.operators import layout as L
 from spacetile.operators import search as S
+from spacetile.operators.clusters import dense_clusters
+from spacetile.operators.nearest import nearest_boxes
 from spacetile.operators.tiling import AdaptiveGrid, EqualGrid, tile_points
 from spacetile.sources.points import clean_boxes, clean_points, knn_requests, range_windows
 from spacetile.sources.storage import new_work_dir, read_table
@@ -120,6 +122,12 @@ def knn_indexed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.knn_indexed(spark, layout, qx, qy, S.QUERY_K)
 
 
+def balanced_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the points in parts of about equal number; returns the part of each point."""
+    layout = L.write_balanced_layout(_points(spark, data_dir), new_work_dir(spark, "parts"))
+    return spark.read.parquet(layout.points_path).select("point_id", F.col("tile_id").alias("part_id"))
+
+
 # --- tiling ----------------------------------------------------------------------------
 
 
@@ -195,6 +203,21 @@ def zcta_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# --- areas and groups of points --------------------------------------------------------
+
+
+def landmark_area_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postal area of every point: that of the smallest box covering it, or else of the nearest box."""
+    boxes = _boxes(spark, data_dir).where(F.col("zcta").isNotNull())
+    found = nearest_boxes(_points(spark, data_dir), boxes)
+    return found.join(boxes.select("rect_id", "zcta"), "rect_id", "left").select("point_id", "rect_id", "zcta", "dist")
+
+
+def landmark_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense groups of points: at least 5 within 0.005 degrees, and what is linked with them."""
+    return dense_clusters(_points(spark, data_dir), 0.005, 5)
+
+
 # --- logged requests -------------------------------------------------------------------
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spacetile.functions.cells import CubeSpec
 from spacetile.functions.geometry import finite_point
+from spacetile.operators.medians import exact_medians
 from spacetile.operators.zones import locate, zone_boxes
 from spacetile.sources.storage import new_work_dir, read_table
 from spacetile.sources.trips import (
@@ -255,6 +256,20 @@ def zone_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zone_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and median travel time between zones, both ends located by coordinates; the lowest zone counts on shared edges."""
+    seconds = F.expr("cast(cast(dropoff_ts - pickup_ts as interval second) as decimal(18, 6))").alias("seconds")
+    ends = [F.col(f"{end}_{c}").alias(name) for end, names in (("pickup", "xy"), ("dropoff", "uv")) for c, name in zip(("lon", "lat"), names)]
+    trips = first_arrivals(_trips(spark, data_dir)).select(F.col("trip_id").alias("point_id"), *ends, seconds)
+    boxes = zone_boxes(_zones(spark, data_dir))
+    started = locate(trips, boxes, keep=("u", "v", "seconds"), how="left").withColumnsRenamed({"zone_id": "from_zone", "u": "x", "v": "y"})
+    ended = locate(started, boxes, keep=("from_zone", "seconds"), how="left")
+    # The lookups keep the trips' partitioning by trip, so this grouping needs no shuffle.
+    flows = ended.groupBy("point_id").agg(F.min("from_zone").alias("from_zone"), F.min("zone_id").alias("to_zone"), F.min("seconds").alias("seconds"))
+    medians = exact_medians(flows, ["from_zone", "to_zone"], "seconds")
+    return medians.select("from_zone", "to_zone", F.col("n").alias("n_trips"), F.col("median").cast("double").alias("median_s"))
+
+
 def main(argv: list[str] | None = None) -> int:
     """``spark-submit -m spacetile.plans.trips INPUT OUTPUT``: ingest raw trip lines, re-runnable."""
     args = list(sys.argv[1:] if argv is None else argv)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spacetile.functions.geometry import is_finite, normalise_box
+from spacetile.sources.trips import DECIMAL
 
 # Stands for a quoted empty text while reading, because an unquoted one is null.
 _EMPTY = "\x01"
@@ -32,7 +33,7 @@ def _records(
     columns = [*[n for n, _ in fields[:first]], *names, *[n for n, _ in fields[first:]]]
     schema = ", ".join(f"`{c}` string" for c in columns)
     text = spark.read.csv(path, schema=schema, sep=delimiter, header=False, multiLine=True, emptyValue=_EMPTY, **_QUOTES)
-    numbers = [F.col(n).try_cast("double").alias(n) for n in names]
+    numbers = [F.when(F.trim(n).rlike(DECIMAL), F.col(n)).try_cast("double").alias(n) for n in names]
     rest = [F.when(F.col(n) == _EMPTY, "").otherwise(F.col(n)).try_cast(kind).alias(n) for n, kind in fields]
     typed = text.select(*numbers, *rest)
     usable: Column = F.lit(True)
