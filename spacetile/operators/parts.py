@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spacetile.sources.storage import checkpoint
@@ -19,8 +19,8 @@ from spacetile.sources.storage import checkpoint
 MOST_POINTS = 1_000
 
 
-def with_place(rows: DataFrame, *order: str) -> DataFrame:
-    """``rows`` and ``place``, each row's place from 0 in the given unique order."""
+def with_place(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """``rows`` and ``place``, each row's place from 0 in the given order; equal rows stand in any order, but no two share a place."""
     dealt = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     sizes = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))  # one row a range
