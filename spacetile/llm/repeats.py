@@ -1,11 +1,13 @@
-"""Removal of repeated passages by hashing runs of words.
-
-Passages of a fixed number of words are compared. They begin at words that the
-text's own content chooses, so that a passage copied into the middle of another
-text is cut into the same ones there. They are normalised (letter case and white
-space do not count) and hashed, and equal hashes are grouped over all documents.
-The first occurrence stays and later ones go; common phrases, headings and short
-notices that stand alone are shorter than a passage.
+"""Removal of repeated lines and passages by hashing.
+
+Lines are normalised (letter case and white space do not count) and hashed, and
+equal hashes are grouped over all documents. The first occurrence stays and
+later ones go; headings and common phrases are too short to be compared.
+
+Text is also copied without its line breaks. So passages of a fixed number of
+words are compared in the same way. They begin at words that the text's own
+content chooses, and a passage copied into the middle of another text is cut
+into the same ones there.
 """
 
 from __future__ import annotations
@@ -19,8 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spacetile.llm.words import Words, blocks, sequence_hashes, split_words
-from spacetile.sources.storage import read_table
+from spacetile.sources.storage import checkpoint, read_table
 
+#: Words of a line that is compared, at the least.
+LINE_WORDS = 13
 #: Words in a row that make a passage. Fewer than the shortest copy to be found, 50 words, because
 #: compared passages begin at some words only.
 PASSAGE_WORDS = 25
@@ -52,35 +56,48 @@ def passage_starts(words: Words, size: int) -> np.ndarray:
     return np.flatnonzero(whole & (chosen | edge[starts] | edge[starts + size]))
 
 
-def _passages(rows: DataFrame, size: int) -> DataFrame:
-    """``digest, doc_id, at`` of every compared passage; ``at`` is its first word's place in the document."""
+def whole_lines(words: Words, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and word counts of the lines with at least so many words."""
+    lines, owner = np.cumsum(words.data == 10)[words.starts], words.owners()
+    starts = np.flatnonzero(np.r_[True, (lines[1:] != lines[:-1]) | (owner[1:] != owner[:-1])][: len(owner)])
+    size = np.diff(np.r_[starts, len(owner)])
+    return starts[size >= least], size[size >= least]
+
+
+def _units(rows: DataFrame, size: int, least: int) -> DataFrame:
+    """``digest, doc_id, at, n`` of every compared line and passage: its first word's place in the document and its words."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for first, data, offsets in blocks(batch["text"]):
                 words = split_words(data, offsets)
-                starts = passage_starts(words, size)
+                passages, (lines, length) = passage_starts(words, size), whole_lines(words, least)
+                starts, n = np.r_[passages, lines], np.r_[np.full(len(passages), size), length]
                 row = words.owners()[starts]
-                digest = sequence_hashes(words, starts, starts + size)
-                yield pa.record_batch({"digest": pa.array(digest.view(np.int64)), "doc_id": pa.array(ids[first + row]), "at": pa.array(starts - words.rows[row], pa.int32())})
+                digest = sequence_hashes(words, starts, starts + n)
+                yield pa.record_batch(
+                    {"digest": pa.array(digest.view(np.int64)), "doc_id": pa.array(ids[first + row]), "at": pa.array(starts - words.rows[row], pa.int32()), "n": pa.array(n, pa.int32())}
+                )
 
-    return rows.mapInArrow(hashed, "digest long, doc_id long, at int")
+    return rows.mapInArrow(hashed, "digest long, doc_id long, at int, n int")
 
 
-def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS, removed: str = "removed") -> DataFrame:
-    """``docs`` (``doc_id, text`` and any other columns) without the passages that an earlier document has.
+def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS, removed: str = "removed", line_words: int = LINE_WORDS) -> DataFrame:
+    """``docs`` (``doc_id, text`` and any other columns) without the lines and passages that an earlier document has.
 
-    Documents rank by ``doc_id``, and passages of one document by their place. Every word that goes belongs to
-    ``passage_words`` words in a row that stand together at one earlier place, which they do not overlap. The column named by ``removed`` is
-    added, or replaced: (start, end) of each removed passage in the original text, in code points. Rows without
-    an id or without text stay as they are; rows with equal ids count as one document.
+    Documents rank by ``doc_id``, and places of one document by their order. Every word that goes belongs to a line of
+    at least ``line_words`` words that stands as a line at an earlier place, or to ``passage_words`` words in a row that
+    stand together at one, which they do not overlap. The column named by ``removed`` is added, or replaced: (start,
+    end) of each removed stretch in the original text, in code points. Rows without an id or without text stay as they
+    are; rows with equal ids count as one document.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    passages = _passages(rows.where("doc_id IS NOT NULL"), passage_words)  # hashed twice, which costs less than keeping them
-    first = passages.groupBy("digest").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
-    later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("at") >= F.col("first.at") + passage_words)
-    repeated = passages.join(first, "digest").where(later).groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    units = _units(rows.where("doc_id IS NOT NULL"), passage_words, line_words)  # hashed twice, which costs less than keeping them
+    first = units.groupBy("digest").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("times")).where("times > 1")
+    first = checkpoint(first.select("digest", "first"))  # joined by itself, so that Spark can spread a very common digest over tasks
+    later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("at") >= F.col("first.at") + F.col("n"))
+    repeated = units.join(first, "digest").where(later).groupBy("doc_id").agg(F.collect_set(F.struct("at", "n")).alias("places"))
 
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
     others = [c for c in docs.columns if c not in ("text", removed)]
@@ -93,21 +110,22 @@ def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS, removed:
         for batch in batches:
             texts, removed = batch["text"].to_pylist(), [[] for _ in range(len(batch))]
             for i in np.flatnonzero(batch["places"].is_valid().to_numpy(zero_copy_only=False)):
-                texts[i], removed[i] = _without(texts[i], np.array(batch["places"][int(i)].as_py()), passage_words)
+                places = batch["places"][int(i)].values
+                texts[i], removed[i] = _without(texts[i], *(places.field(k).to_numpy() for k in ("at", "n")))
             yield pa.record_batch({"doc": batch["doc"], "text": pa.array(texts, pa.string()), "removed": pa.array(removed, kind)})
 
     done = marked.mapInArrow(cut, schema)
     return done.select(*(F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != removed), F.col("removed").alias(removed))
 
 
-def _without(text: str, places: np.ndarray, passage_words: int) -> tuple[str, list[dict[str, int]]]:
-    """The text without the passages that begin at these words, and where those were."""
+def _without(text: str, at: np.ndarray, n: np.ndarray) -> tuple[str, list[dict[str, int]]]:
+    """The text without the ``n`` words that begin ``at`` each of these words, and where those were."""
     data = np.frombuffer(text.encode(), np.uint8)
     words = split_words(data, np.array([0, len(data)]))
-    places = places[places + passage_words <= len(words.hashes)]  # of another text with this id
+    own = at + n <= len(words.hashes)  # others are of another text with this id
     change = np.zeros(len(words.hashes) + 1, np.int64)
-    change[places] += 1
-    change[places + passage_words] -= 1
+    np.add.at(change, at[own], 1)
+    np.add.at(change, (at + n)[own], -1)
     gone = np.cumsum(change) > 0
     edges = np.flatnonzero(np.diff(np.r_[False, gone].view(np.int8)))
     place = np.cumsum((data & 0xC0) != 0x80)  # code points up to each byte
@@ -117,6 +135,6 @@ def _without(text: str, places: np.ndarray, passage_words: int) -> tuple[str, li
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without its repeated passages: their number, their place and what is left."""
+    """Every document without its repeated lines and passages: their number, their place and what is left."""
     done = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return done.select("doc_id", F.size("removed").alias("n_removed"), "removed", "text")

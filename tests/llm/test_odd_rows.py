@@ -49,4 +49,16 @@ def test_stages_keep_the_columns_of_documents(spark, odd_documents, no_documents
 def test_repeated_rows_stay_once(spark):
     rows = [(1, prose(80, 1)), (1, prose(80, 1)), (1, prose(80, 2)), (2, prose(80, 1)), (None, prose(80, 3)), (None, prose(80, 3))]
     kept = corpus_pipeline.keep_one_of_near_copies(spark, table(spark, rows), "").collect()
-    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted((str(i), t) for i, t in [*rows[:1], rows[2], *rows[4:]])
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted((str(i), t) for i, t in [rows[0], rows[2], rows[4]])
+
+
+def test_stages_tell_rows_with_equal_ids_apart(spark):
+    # Made-up credentials and texts. Each row gets what its own text deserves.
+    line, good = prose(20, 5), prose(300, 6)
+    secret = "x password=hunter2hunter2"
+    run = lambda stage, rows: sorted((str(r.doc_id), r.text) for r in stage(spark, table(spark, rows), "").collect())
+    assert run(corpus_pipeline.redact_secrets, [(None, secret), (1, "no " * 9 + secret), (1, secret)]) == [("1", "no " * 9 + "x [secret]"), ("1", "x [secret]"), ("None", "x [secret]")]
+    assert run(corpus_pipeline.cut_repeated_passages, [(1, line), (2, prose(60, 7)), (2, prose(9, 8) + "\n" + line), (None, line + "\nend")]) == sorted(
+        [("1", line), ("2", prose(60, 7)), ("2", prose(9, 8) + "\n"), ("None", "\nend")]
+    )
+    assert run(corpus_pipeline.keep_good, [(None, "few words"), (None, good), (3, "few words"), (3, good)]) == [("3", good), ("None", good)]
