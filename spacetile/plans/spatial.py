@@ -13,6 +13,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spacetile.functions.geometry import finite_point
 from spacetile.operators import join as J
 from spacetile.operators import layout as L
 from spacetile.operators import search as S
@@ -238,6 +239,13 @@ def batch_knn_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.batch_knn(_points(spark, data_dir), knn_requests(_requests(spark, data_dir)))
 
 
+def batch_knn_large_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k nearest points of every valid bulk request; a request for more points than there are ranks them all."""
+    requests = read_table(spark, data_dir, "knn_requests").where(finite_point("x", "y") & (F.col("k") >= 1))
+    wanted = requests.select("request_id", F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("k").cast("long").alias("k"))
+    return S.batch_knn(_points(spark, data_dir), wanted)
+
+
 # --- strategy timings ------------------------------------------------------------------
 
 
