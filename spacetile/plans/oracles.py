@@ -289,6 +289,46 @@ r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY dist, point_
 SELECT request_id, rank::INTEGER AS rank, point_id, dist FROM r WHERE rank <= k"""
 
 
+POINT_AREAS = """
+WITH boxes AS (
+  SELECT rect_id, zcta, least(x1, x2) AS xmin, greatest(x1, x2) AS xmax, least(y1, y2) AS ymin, greatest(y1, y2) AS ymax
+  FROM zcta_boxes WHERE zcta IS NOT NULL AND isfinite(x1) AND isfinite(x2) AND isfinite(y1) AND isfinite(y2)
+), gaps AS (
+  SELECT point_id, rect_id, zcta, greatest(xmin - x, 0, x - xmax) AS dx, greatest(ymin - y, 0, y - ymax) AS dy,
+         (xmax - xmin) * (ymax - ymin) AS area
+  FROM landmarks LEFT JOIN boxes ON true WHERE isfinite(x) AND isfinite(y)
+), nearest AS (
+  SELECT point_id, arg_min(struct_pack(rect_id, zcta, d := sqrt(dx * dx + dy * dy)), row(dx * dx + dy * dy, area, rect_id)) AS best
+  FROM gaps GROUP BY point_id
+)
+SELECT point_id, best.rect_id AS rect_id, best.zcta AS zcta, best.d AS dist FROM nearest
+"""
+
+ZONE_FLOWS = """
+WITH first AS (
+  SELECT trip_id, unnest(arg_min(struct_pack(pickup_ts, dropoff_ts, pickup_lon, pickup_lat, dropoff_lon, dropoff_lat), ingest_ts))
+  FROM taxi_trips GROUP BY trip_id
+), zones AS (
+  SELECT * FROM taxi_zones WHERE isfinite(min_lon) AND isfinite(min_lat) AND isfinite(max_lon) AND isfinite(max_lat)
+), flows AS (
+  SELECT epoch_us(dropoff_ts) - epoch_us(pickup_ts) AS us,
+    (SELECT min(zone_id) FROM zones WHERE pickup_lon BETWEEN min_lon AND max_lon AND pickup_lat BETWEEN min_lat AND max_lat) AS from_zone,
+    (SELECT min(zone_id) FROM zones WHERE dropoff_lon BETWEEN min_lon AND max_lon AND dropoff_lat BETWEEN min_lat AND max_lat) AS to_zone
+  FROM first
+)
+SELECT from_zone, to_zone, count(*) AS n_trips, median(us) / 1e6 AS median_s FROM flows GROUP BY from_zone, to_zone
+"""
+
+BULK_NEAREST = """
+WITH measured AS (
+  SELECT request_id, k, point_id, sqrt((p.x - r.x) * (p.x - r.x) + (p.y - r.y) * (p.y - r.y)) AS dist
+  FROM knn_requests r, landmarks p
+  WHERE isfinite(r.x) AND isfinite(r.y) AND k >= 1 AND isfinite(p.x) AND isfinite(p.y)
+)
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY dist, point_id) AS rank, point_id, dist
+FROM measured QUALIFY rank <= k
+"""
+
 ORACLES: dict[str, str] = {
     "study_area_filter": STUDY_AREA_TRIPS,
     "day_index": DAY_SLOTS,
@@ -342,4 +382,7 @@ ORACLES: dict[str, str] = {
     "streaming_range_requests": REQUEST_COUNTS,
     "batch_range_request_points": REQUEST_POINTS,
     "batch_knn_requests": REQUEST_NEAREST,
+    "landmark_area_job": POINT_AREAS,
+    "zone_flow_job": ZONE_FLOWS,
+    "batch_knn_large_k": BULK_NEAREST,
 }

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("taxi_trips", "trip_lines", "landmarks", "zcta_boxes", "search_requests", "taxi_zones")
+TABLES = ("taxi_trips", "trip_lines", "landmarks", "zcta_boxes", "search_requests", "knn_requests", "trip_feed", "taxi_zones")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
