@@ -25,18 +25,6 @@ TRIP_COLUMNS = (
 )
 
 
-def unique_trips(trips: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``trip_id`` with the given columns.
-
-    Copies of a trip agree on every column but ``ingest_ts``, so any copy is
-    the trip.  Callers filter before calling this whenever the filter only
-    reads columns the copies agree on; the filter then reaches the scan and
-    the de-duplicating shuffle carries only the rows that survive it.
-    """
-    cols = ["trip_id", *[c for c in columns if c != "trip_id"]]
-    return trips.select(*cols).dropDuplicates(["trip_id"])
-
-
 def _one_copy_per_trip(trips: DataFrame, pick) -> DataFrame:
     others = [c for c in TRIP_COLUMNS if c not in ("trip_id", "ingest_ts")]
     chosen = trips.groupBy("trip_id").agg(
