@@ -7,6 +7,7 @@ import pytest
 from spacetile.operators.zones import locate
 from spacetile.plans.trips import ingest_lines
 from spacetile.sources.delimited import read_boxes_text, read_points_text, write_delimited
+from spacetile.sources.storage import new_work_dir
 from spacetile.sources.trips import first_bad_lines, parse_trip_lines, read_trips
 
 GOOD = "1,2024-01-05 10:00:00,x,1,2.5,-73.98,40.75"
@@ -75,3 +76,10 @@ def test_left_zone_lookup_without_zones(spark):
     zones = spark.createDataFrame([], "zone_id int, xmin double, ymin double, xmax double, ymax double")
     assert locate(points, zones, keep=("own",), how="left").collect() == [(1, "a", None)]
     assert locate(points, zones, keep=("own",)).count() == 0
+
+
+def test_only_plain_decimal_numbers_load_as_coordinates(spark):
+    path = new_work_dir(spark, "numbers")
+    texts = ["1.5", "-2", "1e3", "1.5d", "0x1p3", "2f", "NaN", "Infinity", "", "five"]
+    spark.createDataFrame([(t, "7", str(i)) for i, t in enumerate(texts)], "x string, y string, point_id string").write.csv(path)
+    assert {(r.point_id, r.x) for r in read_points_text(spark, path, kept="point_id long").collect()} == {(0, 1.5), (1, -2.0), (2, 1000.0)}
