@@ -86,8 +86,8 @@ def _rarest(rows: DataFrame, size: int, percent: int, frequent: np.ndarray) -> D
 def _open_groups(rows: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``a, b`` from the rows ``group, searching, id, text``, sorted by the first two.
 
-    A group's members come first and are kept; the texts that search the group then pass by in batches.
-    A text is linked with the first member of each component of the group that it meets.
+    A group's members come first, are compared with each other and kept; the texts that search the group then
+    pass by in batches. A text is linked with the first member of each component of the group that it meets.
     """
 
     def sets_of(texts: pa.Array) -> list[np.ndarray]:
@@ -97,13 +97,15 @@ def _open_groups(rows: DataFrame, size: int, percent: int) -> DataFrame:
         return found
 
     def linked(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-        """Which sets on the left overlap enough with which on the right."""
+        """Which sets on the left overlap enough with which others on the right."""
         sizes = [np.array(list(map(len, side))) for side in (left, right)]
         every, number = np.unique(np.concatenate(right), return_inverse=True)
         owner = np.repeat(np.arange(len(right)), sizes[1])
         shingle = np.concatenate(left)
         at = np.minimum(np.searchsorted(every, shingle), len(every) - 1)
         own = every[at] == shingle
+        if left is right:
+            own &= np.bincount(number)[at] > 1  # what one set has alone links it with no other
         row, at = np.repeat(np.arange(len(left)), sizes[0])[own], at[own]
         both = np.zeros((len(left), len(right)), np.float32)
         used, column = np.unique(at, return_inverse=True)
@@ -119,29 +121,54 @@ def _open_groups(rows: DataFrame, size: int, percent: int) -> DataFrame:
             both += tables[0] @ tables[1].T
         return 100 * both >= percent * (sizes[0][:, None] + sizes[1] - both)
 
+    def links(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ends = [np.concatenate([np.zeros(0, np.int64), *side]) for side in zip(*found)] or [np.zeros(0, np.int64)] * 2
+        return pa.record_batch({"a": pa.array(ends[0]), "b": pa.array(ends[1])})
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, ids, members, label = None, np.zeros(0, np.int64), [], None
         for batch in batches:
-            a, b = [], []
+            found = []
             groups, searching, own = (batch[c].to_numpy(zero_copy_only=False) for c in ("group", "searching", "id"))
             cuts = np.flatnonzero(np.r_[True, (groups[1:] != groups[:-1]) | (searching[1:] != searching[:-1])])
             for start, end in zip(cuts, np.r_[cuts[1:], len(batch)]):
+                if members and label is None and (searching[start] or groups[start] != group):
+                    label = labels_of(linked(members, members))
+                    found.append((ids, ids[label]))
                 if groups[start] != group:
                     group, ids, members, label = groups[start], np.zeros(0, np.int64), [], None
                 if not searching[start]:
                     ids, members = np.r_[ids, own[start:end]], members + sets_of(batch["text"][start:end])
                     continue
-                if label is None:
-                    label = labels_of(linked(members, members))
                 for at in range(start, end, GROUP_MEMBERS):
                     part = slice(at, min(at + GROUP_MEMBERS, end))
                     text, member = np.nonzero(linked(sets_of(batch["text"][part]), members))
                     each = np.unique(text * len(ids) + label[member])
-                    a.append(own[part][each // len(ids)])
-                    b.append(ids[each % len(ids)])
-            yield pa.record_batch({"a": pa.array(np.concatenate([np.zeros(0, np.int64), *a])), "b": pa.array(np.concatenate([np.zeros(0, np.int64), *b]))})
+                    found.append((own[part][each // len(ids)], ids[each % len(ids)]))
+            yield links(found)
+        if members and label is None:
+            yield links([(ids, ids[labels_of(linked(members, members))])])
 
-    return rows.mapInArrow(search, "a long, b long")
+    return rows.mapInArrow(search, "a long, b long").where("a != b")
+
+
+def _searches(shared: DataFrame, joined: DataFrame, group: DataFrame, percent: int) -> DataFrame:
+    """``key, component, group``: groups that a text has to search, given the components ``joined`` (``key, component``) found so far.
+
+    The matrix holds the shingles of each group. Shingles that lie in one component alone can't lead to a new
+    link and are left out, so a large cluster of copies that is already joined causes no work. Of two groups, one searches the other.
+    """
+    known = shared.join(group, "key").join(joined, "key")
+    between = known.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    known = checkpoint(known.join(between.select("shingle"), "shingle"))
+    matrix = known.groupBy("shingle", F.col("group").alias("other"), F.col("hub").alias("other_hub")).agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    compared = (F.col("other") == F.col("hub")) | (F.col("other_hub") == F.col("group"))
+    fits = (100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n"))
+    apart = (F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))
+    met = known.join(matrix, "shingle").where((F.col("other") < F.col("group")) & ~compared & fits & apart)
+    return met.groupBy("key", "component", F.col("other").alias("group")).count().where(F.col("count") >= SHARED).drop("count")
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -174,24 +201,39 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     often = repeated.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
     shared = repeated.join(often, "shingle")
 
-    # A text's group is its most frequent shared shingle, which most of its near copies have too.
-    group = shared.groupBy("key").agg(F.max(F.struct("often", "shingle")).alias("top"))
-    parts = F.ceil(F.col("top.often") / GROUP_MEMBERS)
-    group = checkpoint(group.select("key", F.xxhash64("top.shingle", F.pmod(F.xxhash64("key"), parts)).alias("group")))
-    matrix = shared.join(group, "key").groupBy("shingle", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    qualifying = (
-        shared.join(matrix, "shingle")
-        .where((100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n")))
-        .groupBy("key", "group")
-        .count()
-        .where(F.col("count") >= SHARED)
-    )
-    members = group.join(qualifying.groupBy("group").count().where("count > 1").select("group"), "group")
-    wanted = members.select("key", "group", F.lit(False).alias("searching")).union(qualifying.join(members.select("group").distinct(), "group").select("key", "group", F.lit(True)))
-    wanted = checkpoint(wanted.join(first, "key").select("id", "group", "searching"))
-    texts = rows.join(wanted.select(F.col("id").alias("doc_id")).distinct(), "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
-    found = wanted.join(texts.withColumnRenamed("doc_id", "id"), "id").repartition("group").sortWithinPartitions("group", "searching")
-    components = connected(_open_groups(found.select("group", "searching", "id", "text"), size, percent))
+    # A text's group is its most frequent shared shingle, which most of its near copies have too. Large groups
+    # have several parts. The first of them is the hub, with which each of the others is compared.
+    top = shared.groupBy("key").agg(F.max(F.struct("often", "shingle")).alias("top"), F.count("*").alias("count")).where(F.col("count") >= SHARED)
+    part = F.pmod(F.xxhash64("key"), F.ceil(F.col("top.often") / GROUP_MEMBERS))
+    group = checkpoint(top.select("key", F.xxhash64("top.shingle", part).alias("group"), F.xxhash64("top.shingle", F.lit(0).cast("long")).alias("hub")))
+
+    def links(wanted: DataFrame) -> DataFrame:
+        """Links among the texts ``key, group, searching``."""
+        wanted = checkpoint(wanted.join(first, "key").select("id", "group", "searching"))
+        texts = rows.join(wanted.select(F.col("id").alias("doc_id")).distinct(), "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
+        found = wanted.join(texts.withColumnRenamed("doc_id", "id"), "id").repartition("group").sortWithinPartitions("group", "searching")
+        return _open_groups(found.select("group", "searching", "id", "text"), size, percent)
+
+    hubs = group.where("group != hub").select("group", "hub").distinct().join(group.select("key", F.col("group").alias("hub")), "hub")
+    inside = group.select("key", "group").union(hubs.select("key", "group"))
+    several = inside.groupBy("group").count().where("count > 1").select("group")
+    components = checkpoint(connected(links(inside.join(several, "group").select("key", "group", F.lit(False).alias("searching")))))
+
+    # Texts of different groups. At first one text of each component searches, which joins most of what belongs
+    # together; then all texts that may still have other links. Where many search one group, each share of them
+    # gets its members anew.
+    for one_each in (True, False):
+        joined = first.join(components, "id", "left").select("key", F.coalesce("component_id", "id").alias("component"))
+        searches = _searches(shared, joined, group, percent)
+        if one_each:
+            searches = searches.groupBy("component", "group").agg(F.min("key").alias("key"))
+        searches = checkpoint(searches.select("key", "group"))
+        shares = searches.groupBy("group").agg(F.ceil(F.count("*") / (4 * GROUP_MEMBERS)).alias("shares"))
+        copies = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share")
+        members = group.join(shares, "group").select("key", "group", copies, F.lit(False).alias("searching"))
+        searching = searches.join(shares, "group").select("key", "group", F.pmod(F.xxhash64("key"), "shares").alias("share"), F.lit(True))
+        across = links(members.union(searching).select("key", F.xxhash64("group", "share").alias("group"), "searching"))
+        components = checkpoint(connected(across.union(components)))
 
     every = known.join(first.join(components, "id", "left").select("key", F.coalesce("component_id", "id").alias("found")), "key", "left")
     alone = F.col("n_shingles") == 0
