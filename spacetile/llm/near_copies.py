@@ -6,7 +6,8 @@ miss altogether: its rarest shingles. Similar texts form groups, each of limited
 size, and a matrix tells which shingles occur in a group at all. A text shares
 with a group's union at least what it shares with any member; where even that is
 too little, the group stays closed. In the groups that qualify, whole sets are
-compared, so all links are found and no others.
+compared. Texts that are already connected need no further search, so components
+are exact and a large cluster of copies costs little more than its size.
 """
 
 from __future__ import annotations
