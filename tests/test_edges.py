@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spacetile.functions.cells import CubeSpec, cell_columns
 from spacetile.functions.geometry import Envelope
 from spacetile.operators import cube as C
+from spacetile.operators import join as J
 from spacetile.operators.join import cartesian_join, join_on_grid, spatial_join
 from spacetile.operators.search import batch_knn, knn, range_query
 from spacetile.operators.tiling import AdaptiveGrid, EqualGrid, tile_points
@@ -194,3 +195,14 @@ def test_range_edges_closed_and_strict(spark):
     w = Envelope.from_corners(35.08, 32.99, -113.79, -109.73)
     assert sorted(r.point_id for r in range_query(pts, w).collect()) == [1, 2, 3]
     assert [r.point_id for r in range_query(pts, w, strict=True).collect()] == [3]
+
+
+def test_busy_tile_moves_few_copies(spark, monkeypatch):
+    monkeypatch.setattr(J, "COMPARISONS_PER_TASK", 1)
+    monkeypatch.setattr(J, "task_count", lambda spark, comparisons: 64)
+    points = spark.range(800).selectExpr("id AS point_id", "0D AS x", "0D AS y", "0L AS tile_id")
+    boxes = spark.range(800).selectExpr("id AS rect_id", "0L AS tile_id")
+    joined = J.salted_tile_join(points, boxes, F.lit(True))
+    assert joined.count() == 800 * 800
+    # 8 x 8 buckets: a point is in those of one row, a box in those of one column.
+    assert joined.groupBy("b.rect_id").agg(F.count_distinct("p.salt").alias("n")).agg(F.max("n")).first()[0] == 8
