@@ -13,13 +13,20 @@ point meets each box in one bucket and few copies of either are moved.  The
 per-tile counts are small aggregates (bounded by the tile count).  The join keys
 are then ``(tile_id, salt)``, so no task receives more than about the target
 amount of any tile's work however skewed the data is.
+
+Where only the number of matches is wanted, no pairs are made: the points of a
+tile are indexed by both axes, and each box on the tile looks its number up
+(:func:`covered_counts`).  Pairs grow with points times boxes, the numbers don't.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +40,8 @@ DEFAULT_POINTS_PER_TASK = 250_000
 COMPARISONS_PER_TASK = 500_000
 # Comparisons that are worth a task of their own, and those of one task where there is plenty of work.
 COMPARISONS_PER_SMALL_TASK, COMPARISONS_PER_LARGE_TASK = 1_000_000, 1_000_000_000
+# Points, and boxes, of one tile that one task takes as a whole.
+INDEXED_PER_TASK = 500_000
 # What moving a box to a tile costs, in comparisons of a point with a box.
 BOX_COST = 8
 # Tiles along an axis at the most: of an equal grid, and of an adaptive one, whose cuts are part of the query.
@@ -124,6 +133,55 @@ def salted_tile_join(
     return p.join(b, on)
 
 
+def count_inside(x: np.ndarray, y: np.ndarray, xmin: np.ndarray, ymin: np.ndarray, xmax: np.ndarray, ymax: np.ndarray) -> np.ndarray:
+    """Number of the points ``x, y`` in each closed box.
+
+    With the points in order of x, a box spans a stretch of them, of which those with a y in its range are counted: the
+    places in the order of y are compared bit by bit, all boxes at once, with the points sorted by one bit at a time.
+    """
+    by_x, by_y = np.argsort(x, kind="stable"), np.argsort(y, kind="stable")
+    place = np.empty(len(y), np.int64)
+    place[by_y] = np.arange(len(y))
+    place, xs, ys = place[by_x], x[by_x], y[by_y]
+    found = np.zeros(len(xmin), np.int64)
+    for bound, sign in ((np.searchsorted(ys, ymax, "right"), 1), (np.searchsorted(ys, ymin, "left"), -1)):
+        start, end, left = np.searchsorted(xs, xmin, "left"), np.searchsorted(xs, xmax, "right"), place
+        for bit in range(len(y).bit_length() - 1, -1, -1):
+            high = (left >> bit & 1).astype(bool)
+            low = np.concatenate([[0], np.cumsum(~high)])  # points without the bit before each place
+            above = (bound >> bit & 1).astype(bool)
+            found += sign * np.where(above, low[end] - low[start], 0)
+            start, end = (np.where(above, low[-1] + at - low[at], low[at]) for at in (start, end))
+            left = np.concatenate([left[~high], left[high]])
+    return found
+
+
+def on_tiles(points_tiled: DataFrame, boxes_tiled: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema: str, per_task: int = INDEXED_PER_TASK) -> DataFrame:
+    """Rows that ``run`` returns for the points and boxes of each tile, or part of a crowded tile.
+
+    Each point meets each box on its tile once.  The tiles' sizes are broadcast, so there should be few and large ones.
+    """
+    parts = lambda n: F.ceil(F.col(n) / F.lit(per_task))
+    splits = _tile_sizes(points_tiled, boxes_tiled).select("tile_id", parts("n_points").alias("rows"), parts("n_probes").alias("columns"))
+    pts, boxes = (side.groupBy("tile_id", "salt") for side in _dealt(points_tiled, boxes_tiled, splits, "inner"))
+    return pts.cogroup(boxes).applyInArrow(run, schema)
+
+
+def covered_counts(points_tiled: DataFrame, boxes_tiled: DataFrame, key: str, per_task: int = INDEXED_PER_TASK) -> DataFrame:
+    """``key, n_points``: the number of points in the boxes of each key, for keys with any.
+
+    ``points_tiled`` has ``point_id, x, y, tile_id`` and ``boxes_tiled`` the key, ``xmin, ymin, xmax, ymax`` and a
+    ``tile_id`` for each tile that a box meets.
+    """
+
+    def count(points: pa.Table, boxes: pa.Table) -> pa.Table:
+        columns = [t[c].to_numpy() for t, names in ((points, ("x", "y")), (boxes, ("xmin", "ymin", "xmax", "ymax"))) for c in names]
+        return pa.table({key: boxes[key], "n": pa.array(count_inside(*columns))})
+
+    found = on_tiles(points_tiled, boxes_tiled, count, f"{key} {boxes_tiled.schema[key].dataType.simpleString()}, n long", per_task)
+    return found.where("n > 0").groupBy(key).agg(F.sum("n").alias("n_points"))
+
+
 def _pairs(boxes_tiled: DataFrame, points_tiled: DataFrame, strict: bool) -> DataFrame:
     cond = covers("p.x", "p.y", "b.xmin", "b.ymin", "b.xmax", "b.ymax", strict=strict)
     joined = salted_tile_join(points_tiled, boxes_tiled, cond)
@@ -168,6 +226,22 @@ def spatial_join(
     return join_on_grid(points, boxes, grid, strict)
 
 
+def spatial_counts(points: DataFrame, boxes: DataFrame, strategy: str = "adaptive", key: str = "rect_id") -> DataFrame:
+    """``key, n_points``: the number of pairs that :func:`spatial_join` finds for each box, or for boxes with the same key; keys without any are absent.
+
+    Strategies are ``grid`` and ``adaptive``.
+    """
+    if strategy not in ("grid", "adaptive"):
+        raise ValueError(f"unknown counting strategy {strategy!r}")
+    side = MOST_ADAPTIVE
+    if strategy == "grid":
+        n = points.count()
+        while side * side * INDEXED_PER_TASK < n:
+            side *= 2
+    grid: Grid = (AdaptiveGrid if strategy == "adaptive" else EqualGrid).over(points, side, side)
+    return covered_counts(tile_points(points.select("point_id", "x", "y"), grid), grid.tile_boxes(boxes.select(key, "xmin", "ymin", "xmax", "ymax")), key)
+
+
 def fitting_grid(points: DataFrame, boxes: DataFrame, most: int = MOST_EQUAL) -> EqualGrid:
     """Equal tiles over the points' extent, as many as make their join with the boxes cheapest.
 
@@ -213,7 +287,7 @@ def group_matches(pairs: DataFrame) -> DataFrame:
     """``rect_id, n_points, point_ids`` (sorted ids) for every box with a match.
 
     The id list of one box is as long as its number of matches; use
-    :func:`match_counts` when only the numbers are needed.
+    :func:`spatial_counts` when only the numbers are needed.
     """
     return pairs.groupBy("rect_id").agg(
         F.count(F.lit(1)).cast("long").alias("n_points"),
@@ -221,6 +295,18 @@ def group_matches(pairs: DataFrame) -> DataFrame:
     )
 
 
+def total_counts(counts: DataFrame) -> DataFrame:
+    """:func:`join_counts` from the number of points of each box that has any."""
+    return counts.agg(F.coalesce(F.sum("n_points"), F.lit(0)).cast("long").alias("n_pairs"), F.count(F.lit(1)).cast("long").alias("n_boxes"))
+
+
+def with_zeros(counts: DataFrame, probes: DataFrame, key: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``n_points`` of ``counts`` for every probe row, 0 for probes without any."""
+    return probes.select(key, *keep).join(counts, key, "left").select(
+        key, *keep, F.coalesce("n_points", F.lit(0)).cast("long").alias("n_points")
+    )
+
+
 def match_counts(pairs: DataFrame, probes: DataFrame, key: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Matches per probe row, 0 for probes without any (partial counts before the shuffle)."""
     counts = pairs.groupBy(key).agg(F.count(F.lit(1)).cast("long").alias("n_points"))

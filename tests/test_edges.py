@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -197,6 +198,22 @@ def test_range_edges_closed_and_strict(spark):
     assert [r.point_id for r in range_query(pts, w, strict=True).collect()] == [3]
 
 
+def test_counts_without_pairs_equal_nested_loop(spark):
+    """Tiles that are split, shared edges, boxes without width and coincident points count as in the pairs."""
+    rng = random.Random(5)
+    at = lambda: rng.randrange(-20, 20) / 4
+    points = [(i, at(), at()) for i in range(400)]
+    corners = [(i, at(), at(), at(), at()) for i in range(90)]
+    boxes = [(i, min(a, c), min(b, d), max(a, c), max(b, d)) for i, a, b, c, d in corners]
+    inside = {i: n for i, a, b, c, d in boxes if (n := sum(a <= x <= c and b <= y <= d for _, x, y in points))}
+    pts = spark.createDataFrame(points, "point_id long, x double, y double")
+    table = spark.createDataFrame(boxes, "rect_id long, xmin double, ymin double, xmax double, ymax double")
+    grid = EqualGrid.over(pts, 2, 2)
+    split = J.covered_counts(tile_points(pts, grid), grid.tile_boxes(table), "rect_id", per_task=30)
+    for counts in (split, J.spatial_counts(pts, table), J.spatial_counts(pts, table, "grid")):
+        assert {r.rect_id: r.n_points for r in counts.collect()} == inside
+
+
 def test_busy_tile_moves_few_copies(spark, monkeypatch):
     monkeypatch.setattr(J, "COMPARISONS_PER_TASK", 1)
     monkeypatch.setattr(J, "task_count", lambda spark, comparisons: 64)
