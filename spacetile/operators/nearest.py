@@ -50,7 +50,7 @@ def nearest_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
     bounds = [pick(c).alias(c) for c, pick in zip(_BOX, (F.min, F.min, F.max, F.max))]
     tiles = checkpoint(placed.groupBy("tile_id").agg(F.count(F.lit(1)).alias("n_points"), *bounds))
     requests = left.select(F.col("point_id").alias("request_id"), F.col("x").alias("qx"), F.col("y").alias("qy"), F.lit(1).cast("long").alias("k"))
-    met = salted_tile_join(placed, checkpoint(tiles_near(tiles, requests, grid, depth)), F.lit(True))
+    met = salted_tile_join(placed, checkpoint(tiles_near(tiles, requests, grid.ny, depth)), F.lit(True))
     gap = squared_gap(F.col("b.qx"), F.col("b.qy"), "p")
     best = F.min(F.struct(gap.alias("d2"), F.col("p.area").alias("area"), F.col("p.point_id").alias("rect_id"))).alias("best")
     beside = met.groupBy(F.col("b.request_id").alias("point_id")).agg(best)

@@ -29,14 +29,19 @@ def with_place(rows: DataFrame, *order: str | Column) -> DataFrame:
     return dealt.withColumn("_within", within).join(F.broadcast(starts), "_range").select(*rows.columns, (F.col("_start") + F.col("_within")).alias("place"))
 
 
+def part_sides(n: int, most: int = MOST_POINTS) -> tuple[int, int]:
+    """Number of slabs, and of parts in each, for ``n`` points."""
+    slabs = max(1, math.isqrt(n * 4 // (3 * most)))  # as many as there are parts in each, for parts three quarters full
+    return slabs, max(1, math.ceil(math.ceil(n / slabs) / most))
+
+
 def balanced_parts(points: DataFrame, most: int = MOST_POINTS) -> DataFrame:
     """``points`` (``point_id, x, y``) and ``part_id``.
 
     Parts are numbered along y within a slab and slab after slab along x, so neighbouring numbers are near each other.
     """
     n = points.count()
-    slabs = max(1, math.isqrt(n * 4 // (3 * most)))  # as many as there are parts in each, for parts three quarters full
-    parts = max(1, math.ceil(math.ceil(n / slabs) / most))
+    slabs, parts = part_sides(n, most)
     placed = with_place(points, "x", "y", "point_id").withColumn("slab", F.expr(f"place * {slabs} div {max(1, n)}"))
     slab = Window.partitionBy("slab")
     ranked = placed.withColumn("row", F.row_number().over(slab.orderBy("y", "x", "point_id")) - 1).withColumn("size", F.count(F.lit(1)).over(slab))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from spacetile.functions.geometry import Envelope, covers, distance
 from spacetile.operators.join import DEFAULT_POINTS_PER_TASK, fitting_grid, salted_tile_join
+from spacetile.operators.parts import balanced_parts, part_sides
 from spacetile.operators.ranking import DEFAULT_ROWS_PER_TASK, rank_within
-from spacetile.operators.tiling import EqualGrid, tile_points
+from spacetile.operators.tiling import tile_points
 from spacetile.sources.storage import checkpoint
 
 # The fixed query window and location of the range and kNN scripts, corners
@@ -91,7 +92,7 @@ def _box_max_dist(qx, qy):
     return F.sqrt(dx * dx + dy * dy)
 
 
-def tiles_near(tiles: DataFrame, requests: DataFrame, grid: EqualGrid, depth: int) -> DataFrame:
+def tiles_near(tiles: DataFrame, requests: DataFrame, side: int, depth: int) -> DataFrame:
     """``request_id, qx, qy, k, r, tile_id``: the tiles that can hold one of a request's k nearest points.
 
     The search starts from one block that holds everything and looks into
@@ -99,8 +100,10 @@ def tiles_near(tiles: DataFrame, requests: DataFrame, grid: EqualGrid, depth: in
     ordered by their farthest corner, are accumulated until they hold ``k``
     points; that distance ``r`` bounds the k-th neighbour, and blocks beyond
     it are left.  So a request never meets the tiles far from it.
+
+    ``tile_id`` is column * ``side`` + row; both are below ``4 ** depth``.
     """
-    side = F.lit(grid.ny)
+    side = F.lit(side)
     ix, iy = F.floor(F.col("tile_id") / side), F.col("tile_id") % side
     found = requests.select(
         "request_id", "qx", "qy", "k", F.lit(float("inf")).alias("r"), F.lit(0).cast("long").alias("tile_id")
@@ -132,28 +135,27 @@ def tiles_near(tiles: DataFrame, requests: DataFrame, grid: EqualGrid, depth: in
 def batch_knn(
     points: DataFrame,
     requests: DataFrame,
-    target_per_tile: int = 1_000,
+    target_per_tile: int = 100,
     points_per_task: int = DEFAULT_POINTS_PER_TASK,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """``request_id, rank, point_id, dist``: the ``min(k, n)`` nearest points of every request.
 
-    1. Points go on equal tiles, so many that evenly spread points would put
-       at most ``target_per_tile`` on each; crowded areas get a further step of 4 x 4.
-    2. Each request finds the tiles that can hold its neighbours, and a
+    1. Points are cut into parts of at most ``target_per_tile`` nearby points, so
+       a request in a crowded area meets no more of them than one elsewhere.
+    2. Each request finds the parts that can hold its neighbours, and a
        distance ``r`` that bounds the farthest of them (:func:`tiles_near`).
-    3. Candidates join the points on ``(tile_id, salt)``, points farther than
+    3. Candidates join the points on the part, points farther than
        ``r`` are dropped, and the rest are ranked per request; a request with
        more candidates than ``rows_per_task`` is ranked in distance buckets
        spread over several tasks (:func:`rank_within`).
     """
     pts = points.select("point_id", "x", "y")
-    n, depth = pts.count(), 1
-    while 16 ** (depth - 1) * target_per_tile < n:
+    sides, depth = part_sides(pts.count(), target_per_tile), 1
+    while 4**depth < max(sides):
         depth += 1
-    grid = EqualGrid.over(pts, 4**depth, 4**depth)
-    tiled = tile_points(pts, grid)
-    cands = checkpoint(tiles_near(checkpoint(tile_summary(tiled)), requests, grid, depth))
+    tiled = checkpoint(balanced_parts(pts, target_per_tile).withColumnRenamed("part_id", "tile_id"))
+    cands = checkpoint(tiles_near(checkpoint(tile_summary(tiled)), requests, sides[1], depth))
     d = distance(F.col("p.x"), F.col("p.y"), F.col("b.qx"), F.col("b.qy"))
     joined = salted_tile_join(tiled, cands, F.lit(True), points_per_task)
     near = joined.select(
