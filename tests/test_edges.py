@@ -211,7 +211,7 @@ def test_counts_without_pairs_equal_nested_loop(spark):
     table = spark.createDataFrame(boxes, "rect_id long, xmin double, ymin double, xmax double, ymax double")
     grid = EqualGrid.over(pts, 2, 2)
     split = J.covered_counts(tile_points(pts, grid), grid.tile_boxes(table), "rect_id", per_task=30)
-    for counts in (split, J.spatial_counts(pts, table), J.spatial_counts(pts, table, "grid")):
+    for counts in (split, J.cartesian_counts(pts, table, per_task=50), J.spatial_counts(pts, table), J.spatial_counts(pts, table, "grid")):
         assert {r.rect_id: r.n_points for r in counts.collect()} == inside
 
 
