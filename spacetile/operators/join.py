@@ -165,7 +165,9 @@ def on_tiles(points_tiled: DataFrame, boxes_tiled: DataFrame, run: Callable[[pa.
     """
     parts = lambda n: F.ceil(F.col(n) / F.lit(per_task))
     splits = _tile_sizes(points_tiled, boxes_tiled).select("tile_id", parts("n_points").alias("rows"), parts("n_probes").alias("columns"))
-    pts, boxes = (side.groupBy("tile_id", "salt") for side in _dealt(points_tiled, boxes_tiled, splits, "inner"))
+    # Tiles read from folder names are of another type, and equal numbers of different types are dealt to different tasks.
+    sides = (side.withColumn("tile_id", F.col("tile_id").cast("long")) for side in _dealt(points_tiled, boxes_tiled, splits, "inner"))
+    pts, boxes = (side.groupBy("tile_id", "salt") for side in sides)
     return pts.cogroup(boxes).applyInArrow(run, schema)
 
 

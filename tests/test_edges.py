@@ -236,3 +236,13 @@ def test_busy_tile_moves_few_copies(spark, monkeypatch):
     assert joined.count() == 800 * 800
     # 8 x 8 buckets: a point is in those of one row, a box in those of one column.
     assert joined.groupBy("b.rect_id").agg(F.count_distinct("p.salt").alias("n")).agg(F.max("n")).first()[0] == 8
+
+
+def test_tiles_of_different_number_types_meet(spark):
+    points = spark.range(100).selectExpr("id AS point_id", "0D AS x", "0D AS y", "int(id % 20) AS tile_id")
+    boxes = spark.range(20).selectExpr("id AS rect_id", "0D AS xmin", "0D AS ymin", "0D AS xmax", "0D AS ymax", "id AS tile_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert {r.rect_id: r.n_points for r in J.covered_counts(points, boxes, "rect_id").collect()} == dict.fromkeys(range(20), 5)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
