@@ -129,7 +129,8 @@ def salted_tile_join(
     else:
         pts, probes = (side.withColumn("salt", F.lit(0)) for side in (points_tiled, probes_tiled))
     pts, probes = (side.repartition(tasks, "tile_id", "salt") for side in (pts, probes))
-    p = pts.alias("p")
+    # Sizes are estimated without the copies of a row on several tiles, so Spark would broadcast what is much too large.
+    p = pts.hint("merge").alias("p")
     b = probes.alias("b")
     on = (F.col("p.tile_id") == F.col("b.tile_id")) & (F.col("p.salt") == F.col("b.salt")) & condition
     return p.join(b, on)

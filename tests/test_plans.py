@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
-from spacetile.operators.join import tile_salts
+from pyspark.sql import functions as F
+
+from spacetile.operators.join import salted_tile_join, tile_salts
 from spacetile.plans import hotspots, spatial, trips
 
 
@@ -52,3 +54,11 @@ def test_a_tile_with_many_boxes_is_split(spark):
     boxes = spark.range(5_000).selectExpr("0L AS tile_id")
     assert tile_salts(points).first().salts == 1
     assert tile_salts(points, probes_tiled=boxes).first().salts == 20
+
+
+def test_rows_copied_to_several_tiles_are_not_broadcast(spark):
+    points = spark.range(100).selectExpr("id AS point_id", "0D AS x", "0D AS y", "id % 4 AS tile_id")
+    copies = points.withColumn("tile_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(3).cast("long"))))
+    joined = salted_tile_join(points, copies, F.lit(True))
+    assert "SortMergeJoin" in _plan(joined) and "BroadcastHashJoin" not in _plan(joined)
+    assert joined.count() == 100 * 100
