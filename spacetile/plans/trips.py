@@ -6,7 +6,6 @@ explicit input DataFrames and output folders and are what a scheduler runs.
 
 from __future__ import annotations
 
-import datetime as dt
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,24 +146,23 @@ def trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_arrivals(_trips(spark, data_dir))
 
 
-def ingest_day_batches(trips: DataFrame) -> list[dt.date]:
-    """Distinct ingest calendar days, in order (one per batch; bounded by the feed's span)."""
-    days = trips.select(F.to_date("ingest_ts").alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in days if r["d"] is not None]
+def ingest_day_batches(trips: DataFrame) -> DataFrame:
+    """``trips`` and ``batch``, the calendar day on which each record arrived."""
+    return trips.where(F.col("ingest_ts").isNotNull()).withColumn("batch", F.date_format("ingest_ts", "yyyy-MM-dd"))
 
 
-def merge_batch(target: str, batch: DataFrame, batch_id: str) -> None:
-    """Upsert one arrival batch into the target table at ``target``.
+def merge_batches(target: str, batches: DataFrame) -> None:
+    """Upsert arrival batches, told apart by ``batch``, into the target table at ``target``.
 
     The target keeps one folder per applied batch, holding that batch's newest
     copy of each trip; readers take the newest copy per ``trip_id`` over all
-    folders (merge on read), so applying a batch costs the batch's size, not
-    the table's.  A batch folder is replaced as a whole, so re-applying a
-    batch, or resuming after a stop, changes nothing.
+    folders (merge on read), so applying batches costs their size, not the
+    table's, and many are applied by one job.  A batch folder is replaced as a
+    whole, so re-applying a batch, or resuming after a stop, changes nothing.
     """
-    newest = latest_arrivals(batch)
     (
-        newest.withColumn("batch", F.lit(batch_id))
+        latest_arrivals(batches, "batch")
+        .hint("rebalance", F.col("batch"))  # few files a batch, and large batches in several tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")
@@ -179,19 +177,13 @@ def read_merged(spark: SparkSession, target: str) -> DataFrame:
 
 def compact(spark: SparkSession, target: str, into: str) -> DataFrame:
     """Rewrite the merged table as a single batch folder at ``into``."""
-    merge_batch(into, read_merged(spark, target), "compacted")
+    merge_batches(into, read_merged(spark, target).withColumn("batch", F.lit("compacted")))
     return read_merged(spark, into)
 
 
 def merge_trips(trips: DataFrame, target: str) -> DataFrame:
-    """Apply the trip feed batch by batch (one batch per ingest day) and return the target."""
-    for day in ingest_day_batches(trips):
-        # Wall-clock bounds as timestamp_ntz literals: no time-zone shift, and
-        # the range reaches the scan as a pushed filter.
-        start = F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
-        end = F.lit(f"{(day + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
-        batch = trips.where((F.col("ingest_ts") >= start) & (F.col("ingest_ts") < end))
-        merge_batch(target, batch, day.isoformat())
+    """Apply the trip feed in batches (one per ingest day) and return the target."""
+    merge_batches(target, ingest_day_batches(trips))
     return read_merged(trips.sparkSession, target)
 
 

@@ -25,13 +25,13 @@ TRIP_COLUMNS = (
 )
 
 
-def _one_copy_per_trip(trips: DataFrame, pick) -> DataFrame:
+def _one_copy_per_trip(trips: DataFrame, pick, *keys: str) -> DataFrame:
     others = [c for c in TRIP_COLUMNS if c not in ("trip_id", "ingest_ts")]
-    chosen = trips.groupBy("trip_id").agg(
+    chosen = trips.groupBy("trip_id", *keys).agg(
         pick(F.struct(*others), F.col("ingest_ts")).alias("_copy"),
         (F.min if pick is F.min_by else F.max)("ingest_ts").alias("ingest_ts"),
     )
-    return chosen.select("trip_id", *[F.col(f"_copy.{c}").alias(c) for c in others], "ingest_ts")
+    return chosen.select("trip_id", *[F.col(f"_copy.{c}").alias(c) for c in others], "ingest_ts", *keys)
 
 
 def first_arrivals(trips: DataFrame) -> DataFrame:
@@ -43,9 +43,9 @@ def first_arrivals(trips: DataFrame) -> DataFrame:
     return _one_copy_per_trip(trips.select(*TRIP_COLUMNS), F.min_by)
 
 
-def latest_arrivals(trips: DataFrame) -> DataFrame:
-    """One row per trip with the latest ``ingest_ts`` of its copies (upsert semantics)."""
-    return _one_copy_per_trip(trips.select(*TRIP_COLUMNS), F.max_by)
+def latest_arrivals(trips: DataFrame, *keys: str) -> DataFrame:
+    """One row per trip, and value of ``keys``, with the latest ``ingest_ts`` of its copies (upsert semantics)."""
+    return _one_copy_per_trip(trips.select(*TRIP_COLUMNS, *keys), F.max_by, *keys)
 
 
 # --- raw CSV lines -----------------------------------------------------------
