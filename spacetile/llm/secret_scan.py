@@ -30,7 +30,8 @@ SHORTEST = 20
 #: Share of random strings among those dismissed, at the most.
 FALSE_DISCOVERIES = 0.05
 #: P-value at which a string is dismissed whatever the others are like, so that rare names among many secrets don't pass as such.
-UNLIKELY = 0.04
+#: It lies well below FALSE_DISCOVERIES: in between, the share of names among the strings decides.
+UNLIKELY = 0.01
 #: P-values are counted in steps of a tenth of a power of ten, down to this power.
 LEAST_POWER = 30
 
