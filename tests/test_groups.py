@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spacetile.functions.geometry import Envelope
+from spacetile.operators import join
 from spacetile.operators.clusters import dense_clusters
 from spacetile.operators.components import connected_components
 from spacetile.operators.layout import knn_indexed, range_query_indexed, read_bounds, tiles_meeting, write_balanced_layout, write_layout
@@ -155,3 +156,22 @@ def test_hours_become_final_once(spark):
         seen.append(sorted(map(tuple, out.collect()), key=str))
     first, second = (5, start, 3), (None, start + 3 * day, 1)
     assert seen == [[], [], [first], sorted([first, second], key=str)]
+
+
+def test_lists_of_points_need_no_pairs_moved(spark, monkeypatch):
+    """Boxes of all sizes, on cell edges and beyond the points, with ids that repeat or are missing."""
+    draw = random.Random(4)
+    spots = [(i if i % 50 else None, draw.randrange(65) / 8, draw.randrange(65) / 8) for i in range(600)]
+    corners = [(i // 2 if i < 20 else i, draw.randrange(-8, 65) / 8, draw.randrange(-8, 65) / 8, draw.choice([0, 1, 4, 16, 80]) / 8) for i in range(200)]
+    boxes = [(None if i == 30 else i, x, y, x + size, y + size) for i, x, y, size in corners]
+    want = {}
+    for key, *b in boxes:
+        inside = [i for i, x, y in spots if b[0] <= x <= b[2] and b[1] <= y <= b[3]]
+        want.setdefault(key, []).extend(inside)
+    want = {key: (len(ids), sorted(i for i in ids if i is not None)) for key, ids in want.items() if ids}
+    monkeypatch.setattr(join, "LISTS_PER_TASK", 7)
+    monkeypatch.setattr(join, "IDS_AT_ONCE", 50)
+    found = join.group_matches(spark.createDataFrame(spots, "point_id long, x double, y double"), spark.createDataFrame(boxes, BOX))
+    rows = found.collect()
+    assert len(rows) == len(want) and {r.rect_id: (r.n_points, r.point_ids) for r in rows} == want
+    assert "collect_list(point_id" not in found._jdf.queryExecution().optimizedPlan().toString()
