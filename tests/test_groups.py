@@ -158,6 +158,21 @@ def test_hours_become_final_once(spark):
     assert seen == [[], [], [first], sorted([first, second], key=str)]
 
 
+def test_final_hours_keep_one_state_for_all_their_zones(spark):
+    """Made-up arrivals: trips in 30 zones and in none within one hour, then a record that makes the hour final."""
+    start, work = dt.datetime(2024, 1, 1, 8), new_work_dir(spark, "final-zones")
+    schema = "trip_id long, pickup_ts timestamp_ntz, pickup_zone_id int, ingest_ts timestamp_ntz"
+    zones = [None, *range(1, 31)]
+    files = [[(i, start, zones[i % 31], start) for i in range(93)], [(99, start + dt.timedelta(days=9), 1, start + dt.timedelta(days=9))]]
+    for rows, kept in zip(files, (1, None)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        query = start_final_zone_hours(spark.readStream.schema(schema).parquet(f"{work}/in"), f"{work}/out", f"{work}/log")
+        query.awaitTermination()
+        assert kept is None or min(op.numRowsTotal for op in query.recentProgress[0].stateOperators) == kept
+    out = spark.read.schema("zone_id int, hour_start timestamp_ntz, n_trips long").parquet(f"{work}/out")
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([(zone, start, 3) for zone in zones], key=str)
+
+
 def test_lists_of_points_need_no_pairs_moved(spark, monkeypatch):
     """Boxes of all sizes, on cell edges and beyond the points, with ids that repeat or are missing."""
     draw = random.Random(4)
