@@ -161,7 +161,7 @@ def batch_knn(
     near = joined.select(
         F.col("b.request_id").alias("request_id"), F.col("b.k").alias("k"), F.col("b.r").alias("r"),
         F.col("p.point_id").alias("point_id"), d.alias("dist"),
-    ).where(F.col("dist") <= F.col("r"))
+    ).where(F.col("dist") <= F.col("r")).drop("r")
     ranked = rank_within(near, "request_id", ["dist", "point_id"], rows_per_task)
     return ranked.where(F.col("rank") <= F.col("k")).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "point_id", "dist"

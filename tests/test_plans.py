@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from spacetile.operators.join import salted_tile_join, tile_salts
+from spacetile.operators.ranking import rank_within
 from spacetile.plans import hotspots, spatial, trips
 
 
@@ -62,3 +63,15 @@ def test_rows_copied_to_several_tiles_are_not_broadcast(spark):
     joined = salted_tile_join(points, copies, F.lit(True))
     assert "SortMergeJoin" in _plan(joined) and "BroadcastHashJoin" not in _plan(joined)
     assert joined.count() == 100 * 100
+
+
+def test_large_groups_are_ranked_without_shuffling_rows_for_joins(spark):
+    rows = spark.range(200).selectExpr("id % 2 AS g", "199 - id AS at")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the rows were too many
+    try:
+        ranked = rank_within(rows, "g", ["at"], rows_per_task=10)
+        assert "SortMergeJoin" not in _plan(ranked)
+        assert sorted((r.g, r["at"], r["rank"]) for r in ranked.collect()) == sorted((g, 2 * i + 1 - g, i + 1) for g in (0, 1) for i in range(100))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
